@@ -1,0 +1,59 @@
+"""Activity jobs against their reference SQL, on sf0.01 and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from growthlens.plans import activity as jobs
+from tests.compare import assert_same_rows
+from tests.conftest import duck
+
+CASES = [
+    ("activity_totals", jobs.activity_totals, jobs.ACTIVITY_TOTALS_SQL),
+    ("monthly_period_counts", jobs.monthly_period_counts, jobs.MONTHLY_PERIOD_COUNTS_SQL),
+    ("daily_browse_counts", jobs.daily_browse_counts, jobs.DAILY_BROWSE_COUNTS_SQL),
+    ("active_periods", jobs.active_periods, jobs.ACTIVE_PERIODS_SQL),
+    ("active_period_counts", jobs.active_period_counts, jobs.ACTIVE_PERIOD_COUNTS_SQL),
+    ("monthly_activity_series", jobs.monthly_activity_series, jobs.MONTHLY_ACTIVITY_SERIES_SQL),
+    ("cohort_activity", jobs.cohort_activity, jobs.COHORT_ACTIVITY_SQL),
+    ("site_monthly_activity", jobs.site_monthly_activity, jobs.SITE_MONTHLY_ACTIVITY_SQL),
+    ("heavy_user_report", jobs.heavy_user_report, jobs.HEAVY_USER_REPORT_SQL),
+    ("activity_quality_report", jobs.activity_quality_report, jobs.ACTIVITY_QUALITY_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_job_matches_reference_sql(spark, request, folder, name, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    df = job(spark, data_dir)
+    con = duck(data_dir)
+    want = con.execute(sql).fetchall()
+    assert_same_rows(df, want)
+
+
+def test_totals_sum_to_all_rows(spark, sf01):
+    con = duck(sf01)
+    all_rows = sum(con.execute(f"SELECT count(*) FROM {t}").fetchall()[0][0]
+                   for t in ("post_log", "browse_log", "reaction_log", "social_log"))
+    total = jobs.activity_totals(spark, sf01).agg({"n": "sum"}).collect()[0][0]
+    assert total == all_rows
+
+
+def test_active_periods_threshold(spark, sf01):
+    df = jobs.active_periods(spark, sf01)
+    assert df.filter("n < 4").count() == 0
+
+
+def test_load_activity_logs_quarantine(spark, sf01):
+    df = jobs.load_activity_logs(spark, sf01)
+    con = duck(sf01)
+    all_rows = sum(con.execute(f"SELECT count(*) FROM {t}").fetchall()[0][0]
+                   for t in ("post_log", "browse_log", "reaction_log", "social_log"))
+    assert df.count() == all_rows
+    assert [f.dataType.simpleString() for f in df.schema.fields][-1] == "timestamp_ntz"
+    null_ts = sum(con.execute(f"SELECT count(*) FROM {t} WHERE ts IS NULL").fetchall()[0][0]
+                  for t in ("post_log", "browse_log", "reaction_log", "social_log"))
+    assert df.filter("event_time IS NULL").count() == null_ts
+    row = df.filter("kind = 'browse' AND ts IS NOT NULL").select("ts", "event_time").first()
+    assert row.event_time.strftime("%Y%m%d %H:%M:%S") == row.ts
