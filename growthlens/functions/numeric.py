@@ -19,7 +19,7 @@ def _c(col: str | Column) -> Column:
 
 def format4(col: str | Column) -> Column:
     """Text with at most four decimals (``#.####``), e.g. ``2.1235``, ``-0``."""
-    return F.format_number(_c(col).cast("double"), "#.####")
+    return F.call_function("format_number", _c(col).cast("double"), F.lit("#.####"))
 
 
 def round4(col: str | Column) -> Column:

@@ -145,7 +145,7 @@ PARSED_ATTRIBUTES_SQL = """
 WITH tokens AS (SELECT string_split(line, ' ') AS t FROM attribute_lines),
 parsed AS (
   SELECT t[1] AS user_id,
-         list_transform(list_filter(t[2:], x -> x <> '' AND x <> t[1]), x -> CAST(x AS DOUBLE))
+         list_transform(list_filter(t[2:], lambda x: x <> '' AND x <> t[1]), lambda x: CAST(x AS DOUBLE))
            AS features
   FROM tokens
 )

@@ -48,7 +48,7 @@ WITH body AS (
          CASE WHEN strpos(text, chr(10)) > 0 THEN substr(text, strpos(text, chr(10)) + 1) ELSE '' END AS rest
   FROM blog_texts
 ), toks AS (
-  SELECT blog_id, list_filter(regexp_split_to_array(rest, '[ \\n]'), t -> t <> '') AS tokens FROM body
+  SELECT blog_id, list_filter(regexp_split_to_array(rest, '[ \\n]'), lambda t: t <> '') AS tokens FROM body
 )
 SELECT blog_id, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM toks
 """

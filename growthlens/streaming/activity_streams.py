@@ -25,20 +25,25 @@ from growthlens.sources.tables import SCHEMAS, table_path
 from growthlens.streaming.changelog import ChangelogSink, current_values
 
 
-def log_stream(spark: SparkSession, path: str, source: str,
+def log_stream(spark: SparkSession, folder: str, source: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """One log read as a stream of new files, projected to activity rows."""
+    """One log read as a stream of the new files arriving in ``folder``
+    (only those matching ``file_glob`` when given), projected to activity
+    rows."""
     reader = spark.readStream.schema(SCHEMAS[source])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return normalize_log(reader.parquet(path), source)
+    return normalize_log(reader.parquet(folder), source)
 
 
-def activity_stream(spark: SparkSession, paths: dict[str, str],
+def activity_stream(spark: SparkSession, folders: dict[str, tuple[str, str | None]],
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The union of the given logs (``{log name: path}``) as one stream."""
-    streams = [log_stream(spark, path, source, max_files_per_trigger)
-               for source, path in paths.items()]
+    """The union of the given logs as one stream; ``folders`` maps a log name
+    to ``(folder, file glob or None)``."""
+    streams = [log_stream(spark, folder, source, glob, max_files_per_trigger)
+               for source, (folder, glob) in folders.items()]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -92,8 +97,9 @@ def monthly_series_table(spark: SparkSession, table: str) -> DataFrame:
     return months.groupBy("user_id").agg(F.array(*counts).cast("array<bigint>").alias("months"))
 
 
-def _paths(data_dir: str, sources) -> dict[str, str]:
-    return {s: table_path(data_dir, s) for s in sources}
+def _paths(data_dir: str, sources) -> dict[str, tuple[str, str]]:
+    """Each log's files in the tables folder (``<log>.parquet``)."""
+    return {s: (data_dir, table_path("", s).lstrip("/")) for s in sources}
 
 
 def _run_twice(spark: SparkSession, build, work: str, name: str) -> str:
