@@ -27,7 +27,7 @@ def tokens(text: str | Column = "text") -> Column:
     text = F.col(text) if isinstance(text, str) else text
     cut = F.instr(text, "\n")
     rest = F.when(cut > 0, F.substr(text, cut + 1)).otherwise(F.lit(""))
-    return F.filter(F.split(rest, "[ \n]"), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(rest, "[ \n]"), "")
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:

@@ -17,16 +17,19 @@ EXPECTED_WIDTH = 437
 
 
 def parse_attribute_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``(user_id, features array<double>, width int)``, one row per line."""
-    tokens = F.split(F.col(line_col), " ")
-    parsed = lines.select(tokens.alias("_t")).select(
-        F.element_at("_t", 1).alias("user_id"),
-        F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))).alias("_rest"))
-    numbers = F.filter("_rest", lambda t: (t != F.lit("")) & (t != F.col("user_id")))
-    return parsed.select(
-        "user_id",
-        F.transform(numbers, lambda t: t.cast("double")).alias("features"),
-    ).withColumn("width", F.size("features").cast("int"))
+    """``(user_id, features array<double>, width int)``, one row per line.
+
+    ``array_remove`` and the array cast are code-generated and evaluate the
+    id once per line (a lambda that referred to the id would recompute it for
+    every token once the optimizer inlines the projection).
+    """
+    line = F.col(line_col)
+    user_id = F.substring_index(line, " ", 1)
+    tokens = F.split(line, " ")
+    rest = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
+    numbers = F.array_remove(F.array_remove(rest, ""), user_id)
+    return (lines.select(user_id.alias("user_id"), numbers.cast("array<double>").alias("features"))
+            .withColumn("width", F.size("features").cast("int")))
 
 
 def read_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,9 @@ def read_dense_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path)
     head = F.substring_index("value", ",", 1)
     tail = F.expr("substring(value, length(substring_index(value, ',', 1)) + 2)")
-    tokens = F.filter(F.split(F.trim(tail), " +"), lambda t: t != F.lit(""))
+    tokens = F.array_remove(F.split(F.trim(tail), " +"), "")
     return raw.select(F.trim(head).cast("double").alias("label"),
-                      F.transform(tokens, lambda t: t.cast("double")).alias("features"))
+                      tokens.cast("array<double>").alias("features"))
 
 
 def write_series_lines(df: DataFrame, path: str, id_col: str = "user_id",
@@ -89,10 +89,9 @@ def write_series_lines(df: DataFrame, path: str, id_col: str = "user_id",
 
 def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(user_id, months array<bigint>, width int)``, one row per line."""
-    tokens = F.filter(F.split(F.trim(F.col("value")), " +"), lambda t: t != F.lit(""))
+    tokens = F.array_remove(F.split(F.trim(F.col("value")), " +"), "")
     parsed = spark.read.text(path).select(tokens.alias("_t"))
     return parsed.select(
         F.element_at("_t", 1).alias("user_id"),
-        F.transform(F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))),
-                    lambda t: t.cast("bigint")).alias("months"),
+        F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))).cast("array<bigint>").alias("months"),
     ).withColumn("width", F.size("months").cast("int"))
