@@ -34,10 +34,13 @@ def load_activity_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     for part in parts[1:]:
         typed = typed.unionByName(part)
     typed = typed.select("source", "kind", "user_id", "object_id", "ts", "event_time")
-    typed.drop("source").write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/activity")
-    (typed.filter(F.col("event_time").isNull())
-     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    typed.write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/activity")
     stored = spark.read.parquet(f"{out_dir}/activity")
+    # The quarantine is cut from the written table (a pushed-down null filter),
+    # so the raw logs are scanned once.
+    (stored.filter(F.col("event_time").isNull())
+     .select("source", "kind", "user_id", "object_id", "ts")
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
     return stored.select("kind", "user_id", "object_id", "ts", "event_time")
 
 

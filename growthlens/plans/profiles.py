@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.tiers import growth_tier
 from growthlens.operators import profile as prof
-from growthlens.operators.activity import active_period_counts, active_periods, filter_cohort
+from growthlens.operators.activity import active_period_counts, active_periods
 from growthlens.sources.activity import activity_rows
 from growthlens.sources.attributes import read_attribute_rows
 from growthlens.sources.cohorts import training_users
@@ -28,10 +28,15 @@ def post_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort_summary(spark: SparkSession, data_dir: str, with_series: bool) -> DataFrame:
+    """The summary rolled up for every user, then left-joined onto the cohort.
+
+    Aggregating first means raw activity is only ever shuffled as map-side
+    partial counts; filtering it by the cohort first would shuffle every raw
+    row whenever the cohort is too large to broadcast.
+    """
     users = training_users(spark, data_dir)
-    cohort = users.select("user_id")
-    activity = filter_cohort(activity_rows(spark, data_dir), cohort)
-    posts = filter_cohort(read_table(spark, data_dir, "post_log"), cohort)
+    activity = activity_rows(spark, data_dir)
+    posts = read_table(spark, data_dir, "post_log")
     lengths = read_table(spark, data_dir, "blog_lengths")
     return prof.user_summary(users, activity, posts, lengths, with_series=with_series)
 
@@ -68,7 +73,7 @@ def tier_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_tier_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training user's active posting months and growth tier."""
     users = training_users(spark, data_dir)
-    posts = filter_cohort(activity_rows(spark, data_dir, kinds=["post"]), users.select("user_id"))
+    posts = activity_rows(spark, data_dir, kinds=["post"])
     months = active_period_counts(active_periods(posts)).select("user_id", "active_post_months")
     return (users.join(months, "user_id", "left")
             .select("user_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,12 @@ def tokenize_blog_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str):
+    """Tokens of every text and one Word2Vec model trained on them, with one
+    training partition per core of the cluster (never a single task)."""
     docs = tokenize_blog_texts(spark, data_dir)
-    return docs, txt.fit_word_vectors(docs, size=VECTOR_SIZE, min_count=0, seed=SEED)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    return docs, txt.fit_word_vectors(docs, size=VECTOR_SIZE, min_count=0, seed=SEED,
+                                      num_partitions=parts)
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,9 @@ def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine of the first text with tokens (smallest id) against every other."""
     docs, model = _model(spark, data_dir)
     vectors = txt.mean_token_vectors(docs, txt.word_vector_table(model), "blog_id", VECTOR_SIZE)
+    # Read twice (to find the query, then to compare); keep it rather than
+    # recompute the explode and join.
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     return txt.cosine_against_query(vectors, "blog_id", query_filter=F.col("n_tokens") > 0)
 
 
