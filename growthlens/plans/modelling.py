@@ -65,6 +65,16 @@ def decision_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy(scored).withColumnRenamed("n_rows", "n_test")
 
 
+def tier_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall and F1 of the depth-5 tree on the held-out
+    30% of the relabelled rows (the split and tree of the accuracy job)."""
+    rows = feat.keyed_split(relabelled_feature_rows(spark, data_dir), "user_id",
+                            weights=(0.7, 0.3), seed=SEED).cache()
+    model = mdl.fit_decision_tree(rows.filter("part = 'train'"), seed=SEED)
+    scored = mdl.predict(model, rows.filter("part = 'test'"))
+    return metrics.per_class_report(scored).withColumnRenamed("class", "label")
+
+
 def mlp_tier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron [75, 5, 4, 3] on attribute rows; scaling and the chi-square
     selection of 75 positions are fitted on the training part only."""

@@ -52,6 +52,15 @@ def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohort_summary(spark, data_dir, with_series=True)
 
 
+def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 93 features for every scoring-list line (a user listed twice gives
+    two rows), keyed by ``line_no``; users without activity get zeros."""
+    lines = read_table(spark, data_dir, "scoring_ids").select("line_no", "user_id")
+    return prof.user_summary(lines, activity_rows(spark, data_dir),
+                             read_table(spark, data_dir, "post_log"),
+                             read_table(spark, data_dir, "blog_lengths"), with_series=True)
+
+
 def all_user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary features, plus post and view totals, for every user seen
     in any log."""
@@ -178,6 +187,11 @@ USER_FEATURE_TABLE_SQL = _SUMMARY_SQL.format(totals=_TOTALS, series=_SERIES) + _
     " FROM users u LEFT JOIN rollup r ON u.user_id = r.user_id" \
     " LEFT JOIN words w ON u.user_id = w.user_id"
 
+SCORING_FEATURE_TABLE_SQL = _SUMMARY_SQL.format(totals=_TOTALS, series=_SERIES) + \
+    "SELECT s.line_no, s.user_id, " + _select_features(_FEATS + _SERIES_COLS) + \
+    " FROM scoring_ids s LEFT JOIN rollup r ON s.user_id = r.user_id" \
+    " LEFT JOIN words w ON s.user_id = w.user_id"
+
 ALL_USER_ACTIVITY_PROFILE_SQL = _SUMMARY_SQL.format(totals=_TOTALS, series="") + \
     "SELECT r.user_id, " + _select_features(_FEATS + ("n_post", "n_browse")) + \
     " FROM rollup r LEFT JOIN words w ON r.user_id = w.user_id"

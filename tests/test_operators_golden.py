@@ -151,3 +151,13 @@ def test_cosine_edge_cases(spark):
     got = [r[0] for r in df.select(cosine("a", "b")).collect()]
     assert got[:3] == [1.0, 0.0, -1.0] and got[3] is None and got[4] is None
     assert not any(isinstance(v, float) and math.isnan(v) for v in got if v is not None)
+
+
+def test_per_class_report(spark):
+    pred = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (2.0, 1.0)],
+                                 "prediction double, label double")
+    got = {r["class"]: r for r in metrics.per_class_report(pred).collect()}
+    assert (got[0.0].support, got[0.0].predicted, got[0.0].true_positive) == (3, 2, 2)
+    assert got[0.0].precision == 1.0 and got[0.0].recall == pytest.approx(2 / 3)
+    assert got[1.0].f1 == pytest.approx(2 * 1 / (2 + 2))
+    assert got[2.0].support == 0 and got[2.0].recall is None and got[2.0].precision == 0.0

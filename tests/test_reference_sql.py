@@ -25,6 +25,7 @@ CASES = [
     (profiles.post_word_stats, profiles.POST_WORD_STATS_SQL),
     (profiles.user_profile_basic, profiles.USER_PROFILE_BASIC_SQL),
     (profiles.user_feature_table, profiles.USER_FEATURE_TABLE_SQL),
+    (profiles.scoring_feature_table, profiles.SCORING_FEATURE_TABLE_SQL),
     (profiles.all_user_activity_profile, profiles.ALL_USER_ACTIVITY_PROFILE_SQL),
     (profiles.tier_feature_profile, profiles.TIER_FEATURE_PROFILE_SQL),
     (profiles.growth_tier_activity, profiles.GROWTH_TIER_ACTIVITY_SQL),
