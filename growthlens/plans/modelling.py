@@ -4,6 +4,7 @@ scoring of the scoring list."""
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ def relabelled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("label").isNotNull() & (F.col("growth") != LOW)))
     rows = kept.select("user_id", "label",
                        F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]).alias("features"))
-    return feat.scale_features(rows)
+    # Read twice (deviations, then scaling): keep it instead of rebuilding the
+    # feature table from the logs a second time.
+    return feat.scale_features(rows.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def relabel_scale_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,14 +88,15 @@ def mlp_tier_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = feat.apply_scaler(scaler, train), feat.apply_scaler(scaler, test)
     scores = feat.chi_square_scores(train, with_p_value=False)
     positions = feat.kept_positions(feat.rank_by_statistic(scores, 75))
-    train, test = feat.slice_features(train, positions), feat.slice_features(test, positions)
+    train = feat.slice_features(train, positions).persist(StorageLevel.MEMORY_AND_DISK)
+    test = feat.slice_features(test, positions)
     model = mdl.fit_mlp(train, hidden=(5, 4), classes=3, block_size=128, seed=SEED, max_iter=100)
     f1 = metrics.weighted_f1(mdl.predict(model, test))
     return f1.select("weighted_f1", F.col("n_rows").alias("n_test"))
 
 
 def _scaled_middle_rows(spark: SparkSession, data_dir: str):
-    rows = middle_tier_rows(spark, data_dir)
+    rows = middle_tier_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     scaler = feat.fit_scaler(rows)
     return scaler, feat.apply_scaler(scaler, rows)
 

@@ -2,15 +2,18 @@
 
 File sinks only append, so a running total cannot be updated in place.  Each
 micro-batch of an ``update``-mode aggregation holds the new value of every key
-it touched; the sink writes those rows to ``<table>/batch_id=<id>``,
-overwriting that folder, so a micro-batch replayed after a failure replaces
-its own earlier attempt instead of adding to it.  The current table is, per
-key, the value from the latest batch that touched it.  Since the values kept
-here only grow (counts), that is also the largest one.
+it touched; the sink writes those rows to a fresh folder
+``<table>/batch_id=<id>/attempt=<unique>``.  Nothing is ever overwritten: a
+micro-batch replayed after a failure recomputes the same values from the
+checkpointed state, so a second attempt only repeats identical rows, and a
+failed attempt leaves no committed files.  The current table is, per key, the
+value from the latest batch that touched it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +25,9 @@ class ChangelogSink:
         self.table_path = table_path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(f"{self.table_path}/batch_id={batch_id}"))
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(
+            f"{self.table_path}/batch_id={batch_id}/attempt={attempt}")
 
 
 def current_values(spark: SparkSession, table_path: str, keys: list[str],
@@ -36,4 +40,4 @@ def current_values(spark: SparkSession, table_path: str, keys: list[str],
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    return log.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+    return log.groupBy(*keys).agg(F.max_by(value, F.col("batch_id")).alias(value))

@@ -2,19 +2,21 @@
 
 The table lives under one root folder:
 
-* ``data/version=<v>``: the complete totals after commit ``v``;
-* ``log``: one row per commit, ``(version, batch_id)``.
+* ``data/<unique>``: the complete totals after one commit;
+* ``log``: one row per commit, ``(version, batch_id, folder)``.
 
 Applying a batch reads the latest committed version, adds the batch's counts
-per ``(user_id, kind)``, writes the next version and only then appends its
+per ``(user_id, kind)``, writes them to a new folder and only then appends its
 log row.  A batch whose id is already in the log changes nothing; a crash
-before the log row is written leaves an uncommitted folder that the retry
-overwrites.  Every version is read back from storage, so lineage never grows
+before the log row is written leaves an unreferenced folder and the retry
+writes a new one, so no folder is ever overwritten.  Every version is read back from storage, so lineage never grows
 with the number of batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from growthlens.session import scratch_path
 from growthlens.sources.activity import activity_rows
 
 TOTALS_SCHEMA = "user_id string, kind string, n bigint"
+LOG_SCHEMA = "version bigint, batch_id string, folder string"
 
 
 class TotalsTable:
@@ -32,37 +35,41 @@ class TotalsTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version bigint, batch_id string").parquet(f"{self.root}/log")
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err):
                 return None
             raise
 
-    def state(self) -> tuple[int, set[str]]:
-        """The latest committed version (0 if none) and the applied batch ids.
-        The log has one row per commit, so it is small."""
+    def state(self) -> tuple[int, str | None, set[str]]:
+        """The latest committed version (0 if none), its folder and the
+        applied batch ids.  The log has one row per commit, so it is small."""
         log = self._log()
         if log is None:
-            return 0, set()
+            return 0, None, set()
         rows = log.collect()
-        return max((r.version for r in rows), default=0), {r.batch_id for r in rows}
+        if not rows:
+            return 0, None, set()
+        latest = max(rows, key=lambda r: r.version)
+        return latest.version, latest.folder, {r.batch_id for r in rows}
 
     def read(self) -> DataFrame:
-        version, _ = self.state()
+        version, folder, _ = self.state()
         if version == 0:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(f"{self.root}/data/version={version}")
+        return self.spark.read.schema(TOTALS_SCHEMA).parquet(f"{self.root}/data/{folder}")
 
     def apply(self, batch_id: str, activity: DataFrame) -> bool:
         """Adds the batch's rows per user and kind; False if already applied."""
-        version, applied = self.state()
+        version, _, applied = self.state()
         if batch_id in applied:
             return False
         counts = activity_totals(activity).select("user_id", "kind", "n")
         merged = (self.read().unionByName(counts)
                   .groupBy("user_id", "kind").agg(F.sum("n").cast("bigint").alias("n")))
-        merged.write.mode("overwrite").parquet(f"{self.root}/data/version={version + 1}")
-        (self.spark.createDataFrame([(version + 1, batch_id)], "version bigint, batch_id string")
+        folder = f"v{version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
+        (self.spark.createDataFrame([(version + 1, batch_id, folder)], LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/log"))
         return True
 
