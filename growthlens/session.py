@@ -13,9 +13,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job of this library relies on: adaptive execution re-plans joins
-# and coalesces partitions at run time, splits skewed join partitions, and all
-# wall-clock parsing is done in UTC.
+# and coalesces partitions at run time, splits skewed join partitions, all
+# wall-clock parsing is done in UTC, and streaming state (totals kept for
+# ever) lives in RocksDB rather than on the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
