@@ -85,3 +85,9 @@ def test_check_width_and_labeled_vectors(spark):
     vec = labels.to_labeled_vectors(cols, "growth", ["a", "b"]).collect()[0]
     assert list(vec.features.toArray()) == [1.0, 5.0] and vec.label == 2.0
     assert labels.with_tier(cols).select(F.col("tier")).collect()[0].tier == 2
+
+
+def test_attribute_text_files(spark, tmp_path):
+    path = _write(tmp_path / "attrs.txt", ["U0000001 1  2 U0000001 3 ", "U0000002 4 5"])
+    rows = {r.user_id: r.features for r in rawtext.read_attribute_text(spark, path).collect()}
+    assert rows == {"U0000001": [1.0, 2.0, 3.0], "U0000002": [4.0, 5.0]}
