@@ -91,3 +91,10 @@ def test_attribute_text_files(spark, tmp_path):
     path = _write(tmp_path / "attrs.txt", ["U0000001 1  2 U0000001 3 ", "U0000002 4 5"])
     rows = {r.user_id: r.features for r in rawtext.read_attribute_text(spark, path).collect()}
     assert rows == {"U0000001": [1.0, 2.0, 3.0], "U0000002": [4.0, 5.0]}
+
+
+def test_command_line_lists_every_job():
+    from growthlens.__main__ import jobs
+    names = jobs()
+    assert {"user_feature_table", "activity_totals", "stream_activity_totals",
+            "incremental_activity_upsert", "document_similarity"} <= set(names)
