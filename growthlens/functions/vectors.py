@@ -33,16 +33,3 @@ def cosine(a: str | Column, b: str | Column) -> Column:
     """``a.b / (|a| |b|)``; null for a zero vector or unequal lengths."""
     na, nb = norm(a), norm(b)
     return F.when((na > 0) & (nb > 0), dot(a, b) / (na * nb))
-
-
-def scale(a: str | Column, factor: str | Column) -> Column:
-    """Every element multiplied by ``factor``."""
-    factor = _c(factor) if not isinstance(factor, (int, float)) else F.lit(float(factor))
-    return F.transform(_c(a), lambda x: x.cast("double") * factor)
-
-
-def elementwise_sum(arrays: str | Column, width: int) -> Column:
-    """Sum of an array of equal-width arrays, as one array of ``width``."""
-    zero = F.array_repeat(F.lit(0.0), width)
-    return F.aggregate(_c(arrays), zero,
-                       lambda acc, v: F.zip_with(acc, v, lambda x, y: x + y.cast("double")))

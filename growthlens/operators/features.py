@@ -2,9 +2,10 @@
 selection and a repeatable split.
 
 Chi-square is computed relationally: features are exploded to
-``(position, value, label)`` cells and counted with map-side combining, so the
-work is one aggregation however many distinct values a feature has (Spark's
-``ChiSquareTest`` refuses features with more than 10,000 categories).  With
+``(position, value)`` cells holding one count per label, combined map-side,
+then summed per position, so the work is two aggregations however many
+distinct values a feature has (Spark's ``ChiSquareTest`` refuses features with
+more than 10,000 categories).  With
 ``R`` the row total of a value, ``C`` the total of a label and ``N`` all rows,
 Pearson's statistic over the full table is ``N * (sum(O^2 / (R * C)) - 1)``
 summed over the non-empty cells only.
