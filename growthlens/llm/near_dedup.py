@@ -15,6 +15,7 @@ from growthlens.llm.bytewords import mix, slices, words
 from growthlens.llm.graph import components
 
 COORDINATES = 32
+BROADCAST_IDS = 500_000   # up to so many ids go to the texts; beyond, the texts are shuffled to the ids
 PACKED = [f"p{k}" for k in range(COORDINATES // 8)]
 _SKETCH = ("id {id}, n_shingles long, set_a long, set_b long, postings array<long>, "
            + ", ".join(f"{p} long" for p in PACKED))
@@ -100,32 +101,62 @@ def _alike(a: str, b: str, percent: int, needed: int) -> Column:
     return (x * 100 >= y * percent) & (y * 100 >= x * percent) & (_matches(a, b) >= needed)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+def _whole_sets(texts: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """(id, shingles) for some ids, read from their texts."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = [s.tobytes() for s in shingle_sets(part.column("text"), length)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.binary())], names=["id", "shingles"])
+                found = shingle_sets(part.column("text"), length)
+                ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+                values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], names=["id", "shingles"])
+
+    ids = ids.distinct().checkpoint()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return (texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
+            .mapInArrow(sets, f"id {dict(texts.dtypes)['id']}, shingles array<long>").checkpoint())
 
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]))
+                both = np.sort(np.concatenate([x.values.to_numpy(), y.values.to_numpy()]))
                 shared = int((both[1:] == both[:-1]).sum())
                 if 100 * shared >= percent * (len(both) - shared):
                     kept.append(i)
             yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
-    kind = dict(texts.dtypes)["id"]
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = (texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-             .mapInArrow(sets, f"id {kind}, shingles binary").checkpoint())
-    return (pairs.join(found.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(found.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(check, f"a {kind}, b {kind}"))
+    kind = dict(pairs.dtypes)["a"]
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(check, f"a {kind}, b {kind}").checkpoint())
+
+
+def _shared_lists(posted: DataFrame) -> DataFrame:
+    """The rows (posting, id, component) of postings that several components
+    share, with the largest component of each as ``main``."""
+    main = (posted.groupBy("posting", "component").agg(F.count(F.lit(1)).alias("members"))
+            .groupBy("posting").agg(F.max_by("component", "members").alias("main"), F.count(F.lit(1)).alias("parts"))
+            .where("parts > 1").select("posting", "main"))
+    return posted.join(main, "posting")
+
+
+def _rare_postings(sets: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Each id posted under the rarest shingles of its whole set, as many as it
+    must share one of with any document it links to."""
+    each = sets.join(component, "id").select("id", "component", F.explode("shingles").alias("posting"))
+    held = each.groupBy("posting").agg(F.count(F.lit(1)).alias("held"))
+    size = F.size("rarest")
+    return (each.join(held, "posting").groupBy("id", "component")
+            .agg(F.sort_array(F.collect_list(F.struct("held", "posting"))).alias("rarest"))
+            .select("id", "component", F.posexplode(F.slice(
+                "rarest", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("place", "rare"))
+            .where("rare.held > 1").select("id", "component", "place", F.col("rare.posting").alias("posting")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -139,10 +170,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     first coordinates of its MinHash signature, as many as any pair with enough
     matches must share one of.
 
-    1. Each class meets the smallest id of its postings.  Confirmed pairs join
-       most of a group of any size with a few links each.
-    2. Within each posting, the members outside its largest component meet all
-       members of other components, so no link between components is lost.
+    1. Each class meets one class of each of its postings, another one in each.
+       Confirmed pairs join a group of any size with a few links each.
+    2. What has a close match in another component by its signature is posted
+       again, under the rarest shingles of its whole set.  There the members
+       outside a posting's largest component meet all members of other
+       components, so no link between components is lost, while variants of one
+       text that drifted apart form few pairs.
 
     Matches are counted on the packed signatures inside the join, and whole
     shingle sets decide.  A pair at the threshold is missed with a chance of
@@ -158,28 +192,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sketches = texts.mapInArrow(_sketch(shingle_words, COORDINATES - needed + 1), _SKETCH.format(id=kind)).checkpoint()
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b", "n_shingles")
                .agg(F.min("id").alias("id"), F.first("postings").alias("postings"), *(F.first(p).alias(p) for p in PACKED)))
-    member = ["id", "n_shingles", *PACKED]
-    posted = classes.select(F.explode("postings").alias("posting"), *member).checkpoint()
-
-    heads = posted.groupBy("posting").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("members"),
-                                          *(F.min_by(c, "id").alias(c) for c in member[1:])).where("members > 1")
-    near_head = (posted.alias("m").join(heads.alias("h"), "posting")
-                 .where((F.col("m.id") != F.col("h.id")) & _alike("m", "h", percent, needed))
-                 .select(F.col("m.id").alias("a"), F.col("h.id").alias("b")).distinct().checkpoint())
-    links = _confirmed(near_head, texts, shingle_words, percent).checkpoint()
+    signed = classes.select("id", "n_shingles", *PACKED).checkpoint()
+    posted = classes.select(F.explode("postings").alias("posting"), "id")
+    heads = posted.groupBy("posting").agg(
+        F.min_by("id", F.xxhash64("posting", "id")).alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = posted.join(heads.select("posting", "head"), "posting").checkpoint()
+
+    near_head = (shared.where("id != head").select("id", "head").distinct()
+                 .join(signed.alias("m"), "id").join(signed.withColumnRenamed("id", "head").alias("h"), "head")
+                 .where(_alike("m", "h", percent, needed))
+                 .select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).checkpoint())
+    sets = _whole_sets(texts, near_head.select(F.explode(F.array("a", "b")).alias("id")), shingle_words)
+    links = _confirmed(near_head, sets, percent)
     joined = components(links).checkpoint()
 
-    labelled = posted.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    largest = (labelled.groupBy("posting", "component").agg(F.count(F.lit(1)).alias("members"))
-               .groupBy("posting").agg(F.max_by("component", "members").alias("main"), F.count(F.lit(1)).alias("parts"))
-               .where("parts > 1"))
-    open_lists = labelled.join(largest, "posting").checkpoint()
-    across = (open_lists.where("component != main").alias("m").join(open_lists.alias("o"), "posting")
-              .where((F.col("m.component") != F.col("o.component")) & _alike("m", "o", percent, needed))
-              .select(F.greatest("m.id", "o.id").alias("a"), F.least("m.id", "o.id").alias("b")).distinct()
-              .join(near_head, ["a", "b"], "left_anti").checkpoint())
-    if not across.isEmpty():
-        links = links.unionByName(_confirmed(across, texts, shingle_words, percent))
+    labelled = (shared.select("posting", "id").join(joined, "id", "left")
+                .withColumn("component", F.coalesce("component", "id")))
+    open_lists = _shared_lists(labelled).join(signed, "id").checkpoint()
+    apart = (F.col("m.component") != F.col("o.component")) & _alike("m", "o", percent, needed)
+    closest = (open_lists.alias("m").join(open_lists.alias("o"), (F.col("m.posting") == F.col("o.posting")) & apart, "left_semi")
+               .select("id", "component").distinct().checkpoint())
+    if not closest.isEmpty():
+        sets = _whole_sets(texts, closest.select("id"), shingle_words)
+        rare = _shared_lists(_rare_postings(sets, closest, percent)).join(signed, "id").checkpoint()
+        # From the first shared shingle on, both sets must hold all that they need in common.
+        left = F.least(F.col("m.n_shingles") - F.col("m.place"), F.col("o.n_shingles") - F.col("o.place"))
+        room = left * (100 + percent) >= (F.col("m.n_shingles") + F.col("o.n_shingles")) * percent
+        across = (rare.where("component != main").alias("m").join(rare.alias("o"), "posting").where(apart & room)
+                  .select(F.greatest("m.id", "o.id").alias("a"), F.least("m.id", "o.id").alias("b")).distinct()
+                  .join(near_head, ["a", "b"], "left_anti"))
+        links = links.unionByName(_confirmed(across, sets, percent))
         joined = components(links).checkpoint()
 
     of_class = (classes.select("set_a", "set_b", "n_shingles", "id").join(joined, "id", "left")
