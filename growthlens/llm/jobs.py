@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from growthlens.llm import byte_bpe, exact_dedup, language, mixing, near_dedup, quality, token_store, toxicity
+from growthlens.llm import byte_bpe, exact_dedup, language, mixing, near_dedup, neighbours, quality, repeats, token_store, toxicity
 from growthlens.session import scratch_path
 
 
@@ -87,3 +87,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = F.col("quality_score")
     return quality.score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest others of every hundredth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents without the passages of 50 bytes or more that
+    an earlier document has."""
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start)
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

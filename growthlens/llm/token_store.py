@@ -220,8 +220,8 @@ def read_tokens(spark: SparkSession, folder: str, id_column: str = "doc_id") ->
 
 def fetch(spark: SparkSession, folder: str, key, occurrence: int = 0) -> np.ndarray | None:
     """The ids of one document of a store; None if it isn't there."""
-    at = F.lit(key)
-    for row in spark.read.parquet(f"{folder}/manifest").where(at.between(F.col("first_key"), F.col("last_key"))).collect():
+    holds = (F.col("first_key").isNull() | (F.col("first_key") <= key)) & (F.col("last_key") >= key)
+    for row in spark.read.parquet(f"{folder}/manifest").where(holds).collect():
         if (ids := Shard(folder, row["shard"]).get(key, occurrence)) is not None:
             return ids
     return None
