@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     first coordinates of its MinHash signature, as many as any pair with enough
     matches must share one of.
 
-    1. Each class meets one class of each of its postings, another one in each.
+    1. Each class meets two classes of each of its postings, others in each.
        Confirmed pairs join a group of any size with a few links each.
     2. What has a close match in another component by its signature is posted
        again, under the rarest shingles of its whole set.  There the members
@@ -194,11 +194,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                .agg(F.min("id").alias("id"), F.first("postings").alias("postings"), *(F.first(p).alias(p) for p in PACKED)))
     signed = classes.select("id", "n_shingles", *PACKED).checkpoint()
     posted = classes.select(F.explode("postings").alias("posting"), "id")
-    heads = posted.groupBy("posting").agg(
-        F.min_by("id", F.xxhash64("posting", "id")).alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = posted.join(heads.select("posting", "head"), "posting").checkpoint()
+    place = F.xxhash64("posting", "id")
+    heads = posted.groupBy("posting").agg(F.min_by("id", place).alias("low"), F.max_by("id", place).alias("high")).where("low != high")
+    shared = posted.join(heads, "posting").checkpoint()
 
-    near_head = (shared.where("id != head").select("id", "head").distinct()
+    near_head = (shared.select("id", F.explode(F.array("low", "high")).alias("head")).where("id != head").distinct()
                  .join(signed.alias("m"), "id").join(signed.withColumnRenamed("id", "head").alias("h"), "head")
                  .where(_alike("m", "h", percent, needed))
                  .select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).checkpoint())
