@@ -23,18 +23,19 @@ def format4(col: str | Column) -> Column:
 
 
 def round4(col: str | Column) -> Column:
-    """The double nearest to the four-decimal text of ``col``."""
-    return format4(col).cast("double")
+    """The double nearest to the four-decimal text of ``col``; infinite values
+    stay as they are."""
+    value = _c(col).cast("double")
+    return F.when(F.abs(value) == float("inf"), value).otherwise(format4(col).try_cast("double"))
 
 
 def round_half_up_ratio(total: str | Column, count: str | Column) -> Column:
     """``total / count`` rounded half up to an integer, exactly, for total >= 0.
 
-    Decimal arithmetic avoids the double rounding of ``floor(x + 0.5)``.
+    Integer division has no quotient to round, however many there are.
     """
-    total, count = _c(total), _c(count)
-    ratio = (total * 2 + count).cast("decimal(38,0)") / (count * 2)
-    return F.when(count > 0, F.floor(ratio).cast("bigint"))
+    total, count = _c(total).cast("bigint"), _c(count).cast("bigint")
+    return F.when(count > 0, F.call_function("div", total * 2 + count, count * 2))
 
 
 def double_text(col: str | Column) -> Column:

@@ -65,5 +65,5 @@ def parse_wall_clock(ts: str | Column, layout: str = ISO) -> Column:
     else:
         parts = [(1, 4), (5, 2), (7, 2), (10, 2), (13, 2), (16, 2)]
     fields = [F.substring(ts, pos, n).cast("int") for pos, n in parts]
-    return F.when(ts.rlike(_PATTERNS[layout]),
+    return F.when(ts.rlike(_PATTERNS[layout]) & (fields[5] < 60),
                   F.try_make_timestamp_ntz(*fields[:5], fields[5].cast("decimal(16,6)")))

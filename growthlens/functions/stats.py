@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-16
+_EPS = 1e-15
 _TINY = 1e-300
 _MAX_ITER = 1_000_000
 
@@ -34,6 +34,8 @@ def regularized_upper_gamma(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * _EPS:
                 break
+        else:
+            raise ArithmeticError(f"no convergence for a = {a}, x = {x}")
         return max(0.0, 1.0 - total * math.exp(log_front))
     b = x + 1.0 - a
     c = 1.0 / _TINY
@@ -51,6 +53,8 @@ def regularized_upper_gamma(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        raise ArithmeticError(f"no convergence for a = {a}, x = {x}")
     return math.exp(log_front) * h
 
 

@@ -30,6 +30,8 @@ def norm(a: str | Column) -> Column:
 
 
 def cosine(a: str | Column, b: str | Column) -> Column:
-    """``a.b / (|a| |b|)``; null for a zero vector or unequal lengths."""
+    """``a.b / (|a| |b|)``, kept within [-1, 1] where rounding would leave it;
+    null for a zero vector or unequal lengths."""
     na, nb = norm(a), norm(b)
-    return F.when((na > 0) & (nb > 0), dot(a, b) / (na * nb))
+    value = dot(a, b) / (na * nb)
+    return F.when((na > 0) & (nb > 0) & value.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))

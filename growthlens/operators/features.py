@@ -43,14 +43,20 @@ def split_uniform_sql(key: str, seed: int) -> str:
 
 
 def fit_scaler(df: DataFrame, features_col: str = "features"):
-    """Fits per-position sample deviations (no centring) on ``df``."""
+    """Fits per-position sample deviations (no centring) on ``df``; None for an
+    empty table, which has none."""
+    if df.isEmpty():
+        return None
     vec = df.select(array_to_vector(features_col).alias("_vec"))
     return StandardScaler(withMean=False, withStd=True, inputCol="_vec",
                           outputCol="_scaled").fit(vec)
 
 
 def apply_scaler(model, df: DataFrame, features_col: str = "features") -> DataFrame:
-    """Divides each position by its fitted deviation; deviation 0 gives 0."""
+    """Divides each position by its fitted deviation; deviation 0 gives 0, and
+    so does every position where nothing was there to fit."""
+    if model is None:
+        return df.withColumn(features_col, F.transform(features_col, lambda x: F.lit(0.0)))
     others = [c for c in df.columns if c != features_col]
     vec = df.select(*others, array_to_vector(features_col).alias("_vec"))
     out = model.transform(vec)

@@ -56,14 +56,19 @@ def post_word_stats(posts: DataFrame, lengths: DataFrame) -> DataFrame:
             .withColumn("avg_words", round_half_up_ratio("total_words", "posts")))
 
 
-def activity_rollup(activity: DataFrame, with_series: bool = False,
+def activity_rollup(activity: DataFrame, users: DataFrame | None = None, with_series: bool = False,
                     year: str = "2015", min_events: int = MIN_EVENTS) -> DataFrame:
     """Per user: totals per kind, active post months, active view days and,
-    with ``with_series``, the 7 x 12 monthly counts of ``year``."""
+    with ``with_series``, the 7 x 12 monthly counts of ``year``; only for the
+    ``user_id`` values of ``users``, if given."""
     day_key = F.when(F.col("kind") == "browse", F.col("day"))
     counted = (activity.select("user_id", "kind", "month", day_key.alias("day"))
                .groupBy("user_id", "kind", "month", "day")
                .agg(F.count(F.lit(1)).alias("n")))
+    if users is not None:
+        # Right on the first aggregate: where the users can be broadcast, Spark
+        # moves this down to the scans; where not, it joins counts, not raw rows.
+        counted = counted.join(users.select("user_id"), "user_id", "left_semi")
     kind, n, month = F.col("kind"), F.col("n"), F.col("month")
 
     def total(k: str):
@@ -91,7 +96,7 @@ def user_summary(users: DataFrame, activity: DataFrame, posts: DataFrame,
                  extra_totals: bool = False) -> DataFrame:
     """The summary features for every row of ``users`` (keyed by ``user_id``),
     zero where a user has no activity.  ``users`` keeps its other columns."""
-    rollup = activity_rollup(activity, with_series=with_series)
+    rollup = activity_rollup(activity, users, with_series=with_series)
     words = post_word_stats(posts, lengths).select("user_id", "avg_words")
     out = users.join(rollup, "user_id", "left").join(words, "user_id", "left")
     cols = list(SUMMARY_FEATURES) + (["n_post", "n_browse"] if extra_totals else [])

@@ -29,8 +29,8 @@ def attribute_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_labelled_rows(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
     """``(user_id, label = growth, features)`` for users with an attribute
     line and a usable growth value (optionally only lines of ``width``)."""
-    attrs = user_attributes(read_attribute_rows(spark, data_dir), width)
     users = training_users(spark, data_dir).filter(F.col("growth").isNotNull())
+    attrs = user_attributes(read_attribute_rows(spark, data_dir), width, users)
     return attrs.join(users, "user_id").select("user_id", F.col("growth").alias("label"), "features")
 
 
@@ -49,15 +49,19 @@ def middle_tier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_no, user_id, features, width)`` for every scoring line.
 
-    Fails, naming the ids, when a listed user has no attribute line: dropping
-    the line would shift every later position of the export.
+    Fails when a listed user has no attribute line, as dropping the line would
+    shift every later position of the export.  All such ids are written to a
+    table that the error names.
     """
     lines = scoring_lines(spark, data_dir)
-    attrs = user_attributes(read_attribute_rows(spark, data_dir))
-    missing = [r.user_id for r in
-               lines.join(attrs, "user_id", "left_anti").select("user_id").distinct().limit(20).collect()]
-    if missing:
-        raise ValueError(f"scoring ids without an attribute line: {', '.join(sorted(missing))}")
+    attrs = user_attributes(read_attribute_rows(spark, data_dir), users=lines)
+    missing = lines.join(attrs, "user_id", "left_anti").select("user_id").distinct()
+    if not missing.isEmpty():
+        report = scratch_path(spark, "missing-attributes")
+        missing.write.parquet(report)
+        stored = spark.read.parquet(report)
+        some = ", ".join(r.user_id for r in stored.orderBy("user_id").limit(5).collect())
+        raise ValueError(f"{stored.count()} scoring ids have no attribute line, listed in {report}; among them: {some}")
     return lines.join(attrs, "user_id", "inner").select("line_no", "user_id", "features", "width")
 
 
@@ -70,7 +74,7 @@ def export_scoring_attributes(spark: SparkSession, data_dir: str, out_dir: str |
     write_libsvm(rows, f"{out_dir}/libsvm", order_by="line_no")
     (rows.filter(F.col("width") != EXPECTED_WIDTH).select("line_no", "user_id", "width")
      .write.mode("errorifexists").parquet(f"{out_dir}/width_report"))
-    return rows
+    return rows.orderBy("line_no")
 
 
 def export_training_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from growthlens.sources.tables import read_table
 
 VECTOR_SIZE = 3
 SEED = 1234
+TRAINING_PARTITIONS = 8
 
 
 def tokenize_blog_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +20,12 @@ def tokenize_blog_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str):
-    """Tokens of every text and one Word2Vec model trained on them, with one
-    training partition per core of the cluster (never a single task)."""
+    """Tokens of every text and one Word2Vec model trained on them, in
+    ``TRAINING_PARTITIONS`` parts on any cluster, so its vectors don't depend on
+    the number of cores."""
     docs = tokenize_blog_texts(spark, data_dir)
-    parts = max(1, spark.sparkContext.defaultParallelism)
     return docs, txt.fit_word_vectors(docs, size=VECTOR_SIZE, min_count=0, seed=SEED,
-                                      num_partitions=parts)
+                                      num_partitions=TRAINING_PARTITIONS)
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

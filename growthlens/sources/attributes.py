@@ -36,14 +36,17 @@ def read_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_attribute_lines(read_table(spark, data_dir, "attribute_lines"))
 
 
-def user_attributes(rows: DataFrame, width: int | None = None) -> DataFrame:
-    """One attribute row per user, optionally only from lines of ``width``.
+def user_attributes(rows: DataFrame, width: int | None = None, users: DataFrame | None = None) -> DataFrame:
+    """One attribute row per user, optionally only from lines of ``width`` and
+    for the ``user_id`` values of ``users``, whose rows alone are then sorted.
 
     A user's repeated lines are identical in practice; if they differ the
     largest array is kept, so the choice does not depend on partitioning.
     """
     if width is not None:
         rows = rows.filter(F.col("width") == width)
+    if users is not None:
+        rows = rows.join(users.select("user_id"), "user_id", "left_semi")
     return (rows.groupBy("user_id")
             .agg(F.max("features").alias("features"))
             .withColumn("width", F.size("features").cast("int")))

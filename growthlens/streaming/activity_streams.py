@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.periods import month_number
 from growthlens.session import scratch_path
 from growthlens.sources.activity import SOURCES, normalize_log
-from growthlens.sources.tables import SCHEMAS, table_path
+from growthlens.sources.tables import SCHEMAS, read_table, table_path
 from growthlens.streaming.changelog import ChangelogSink, current_values
 
 
@@ -97,9 +97,13 @@ def monthly_series_table(spark: SparkSession, table: str) -> DataFrame:
     return months.groupBy("user_id").agg(F.array(*counts).cast("array<bigint>").alias("months"))
 
 
-def _paths(data_dir: str, sources) -> dict[str, tuple[str, str]]:
-    """Each log's files in the tables folder (``<log>.parquet``)."""
-    return {s: (data_dir, table_path("", s).lstrip("/")) for s in sources}
+def _paths(spark: SparkSession, data_dir: str, sources) -> dict[str, tuple[str, None]]:
+    """Each log's table, one file or a folder of part files: a file stream reads
+    both where its path is a pattern.  A missing table raises here, as a pattern
+    without a match would read as an empty one."""
+    for source in sources:
+        read_table(spark, data_dir, source)
+    return {s: (table_path(data_dir, s).removesuffix("t") + "[t]", None) for s in sources}
 
 
 def _run_twice(spark: SparkSession, build, work: str, name: str) -> str:
@@ -114,7 +118,7 @@ def _run_twice(spark: SparkSession, build, work: str, name: str) -> str:
 def stream_activity_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-user activity counts by kind from the four logs read as streams."""
     work = work_dir or scratch_path(spark, "stream-totals")
-    paths = _paths(data_dir, SOURCES)
+    paths = _paths(spark, data_dir, SOURCES)
     table = _run_twice(spark, lambda: totals_aggregate(activity_stream(spark, paths)), work,
                        "activity_totals")
     return totals_table(spark, table)
@@ -123,7 +127,7 @@ def stream_activity_totals(spark: SparkSession, data_dir: str, work_dir: str | N
 def stream_active_browse_days(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Days with four or more page views per user, from the browse log stream."""
     work = work_dir or scratch_path(spark, "stream-browse-days")
-    paths = _paths(data_dir, ["browse_log"])
+    paths = _paths(spark, data_dir, ["browse_log"])
     table = _run_twice(spark, lambda: daily_views_aggregate(activity_stream(spark, paths)), work,
                        "active_browse_days")
     return active_days_table(spark, table)
@@ -132,7 +136,7 @@ def stream_active_browse_days(spark: SparkSession, data_dir: str, work_dir: str
 def stream_monthly_post_series(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Twelve monthly post counts of 2015 per user, from the post log stream."""
     work = work_dir or scratch_path(spark, "stream-post-series")
-    paths = _paths(data_dir, ["post_log"])
+    paths = _paths(spark, data_dir, ["post_log"])
     table = _run_twice(spark, lambda: monthly_posts_aggregate(activity_stream(spark, paths)), work,
                        "monthly_post_series")
     return monthly_series_table(spark, table)
