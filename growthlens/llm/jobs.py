@@ -22,7 +22,8 @@ def binary_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as binary token ids and reports what the files hold
     for each: its place, its number of ids and their checksum."""
     folder = scratch_path(spark, "tokens")
-    token_store.write_tokens(_table(spark, data_dir, "documents"), _tokenizer_path("word_bpe_49k.json"), folder)
+    token_store.write_tokens(_table(spark, data_dir, "documents"), _tokenizer_path("word_bpe_49k.json"), folder,
+                             by_word=True)
     return token_store.read_tokens(spark, folder).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -14,6 +14,7 @@ import io
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from growthlens.llm.bytewords import mix, slices
+from growthlens.llm.bytewords import mix, slices, words
 from growthlens.llm.running import running_total
 
 BITS_PER_KEY = 2
@@ -124,14 +125,37 @@ class Shard:
             return np.frombuffer(file.read_at(int(self.length[slot]) * 4, int(self.start[slot]) * 4), dtype="<u4")
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2, id_column: str = "doc_id",
-                 text_column: str = "text") -> None:
+def _encoded(tokenizer, column: pa.Array, by_word: bool) -> Iterator[np.ndarray]:
+    """The ids of each text."""
+    if not by_word:
+        for found in tokenizer.encode_batch_fast(column.to_pylist(), add_special_tokens=False):
+            yield np.array(found.ids, dtype="<u4")
+        return
+    found = words(column, lower=False)
+    _, one, of_word = np.unique(found.hash, return_index=True, return_inverse=True)
+    data = found.data.tobytes()
+    texts = [data[a:b].decode() for a, b in zip(found.start[one].tolist(), found.end[one].tolist())]
+    ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    sizes = np.array([len(x) for x in ids], dtype=np.int64)
+    flat = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(sizes.sum()))
+    size = sizes[of_word]
+    ends = np.concatenate([[0], np.cumsum(size)])
+    all_ids = flat[np.repeat((np.cumsum(sizes) - sizes)[of_word] - ends[:-1], size) + np.arange(ends[-1])]
+    for a, b in zip(ends[found.first[:-1]], ends[found.first[1:]]):
+        yield all_ids[a:b]
+
+
+def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2, by_word: bool = False,
+                 id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encodes every whole text, ends it with ``end_id`` and writes the store.
 
     ``folder`` is a new folder that all executors reach (a local path or a URI).
     Each task writes its shard under a name of its own, and only names that the
     manifest lists are part of the store, so a repeated task does no harm.
 
+    ``by_word`` is for tokenizers that drop white space and look at nothing
+    beyond it: words that occur often are then encoded once for many texts.
+
     A null or empty text has the end id only.  Rows that repeat a key stand next
     to each other, in the order of their texts, and are told apart by their
     number; null keys come first.  An empty table gives a store without shards.
@@ -149,9 +173,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
         files.create_dir(path)
         with files.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
-                for part in slices(batch, max_bytes=BATCH_BYTES):
-                    for found in tokenizer.encode_batch_fast(part.column("text").to_pylist(), add_special_tokens=False):
-                        ids = np.array([*found.ids, end_id], dtype="<u4")
+                for part in slices(batch):
+                    for found in _encoded(tokenizer, part.column("text"), by_word):
+                        ids = np.append(found, np.uint32(end_id))
                         out.write(ids.tobytes())
                         lengths.append(len(ids))
                     keys.extend(part.column("id").to_pylist())

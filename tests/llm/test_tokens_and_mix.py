@@ -25,11 +25,12 @@ def test_perfect_hash_is_one_to_one(keys):
     assert sorted(PerfectHash.build(hashes).slots(hashes).tolist()) == list(range(len(keys)))
 
 
-def test_store_gives_back_every_document(spark, odd_docs, tmp_path):
+@pytest.mark.parametrize("by_word", [False, True])
+def test_store_gives_back_every_document(spark, odd_docs, tmp_path, by_word):
     from tokenizers import Tokenizer
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    write_tokens(odd_docs, path, str(tmp_path / "store"))
+    write_tokens(odd_docs, path, str(tmp_path / "store"), by_word=by_word)
     found = read_tokens(spark, str(tmp_path / "store")).orderBy("start").collect()
     rows = sorted(((r.doc_id, r.text or "") for r in odd_docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     ids = [tokenizer.encode(text, add_special_tokens=False).ids + [2] for _, text in rows]
