@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from growthlens.llm.bytewords import mix, slices, text_bytes
 
 GRAM = 16            # bytes whose hash places a window
-STRINGS = 100_000    # strings that one suffix array holds, unless one gram has more
+STRINGS = 8_000    # strings that one suffix array holds, unless one gram has more
 
 
 def _run_extreme(x: np.ndarray, width: int, extreme) -> np.ndarray:
