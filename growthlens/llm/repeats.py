@@ -10,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from growthlens.llm.bytewords import mix, slices, text_bytes
+from growthlens.session import scratch_path
 
 GRAM = 16            # bytes whose hash places a window
 STRINGS = 8_000    # strings that one suffix array holds, unless one gram has more
+RUN = 64           # window starts that one string holds at most
 
 
 def _run_extreme(x: np.ndarray, width: int, extreme) -> np.ndarray:
@@ -40,12 +42,17 @@ def window_keys(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def key_runs(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of window starts with one key: key, first start, last start."""
+    """Runs of up to ``RUN`` window starts with one key: key, first start, last
+    start."""
     count = len(text) - length + 1
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     keys = window_keys(text, length)[:count]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    size = np.diff(first, append=count)
+    if size.max() > RUN:
+        parts = -(-size // RUN)
+        first = np.repeat(first, parts) + RUN * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     return keys[first].view(np.int64), first, np.concatenate([first[1:], [count]]) - 1
 
 
@@ -91,54 +98,60 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
                 stack.append((common, begin))
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, start, end): byte ranges of texts covered by strings of ``length``
-    bytes that also occur in a document with a smaller id.  Ranges may overlap.
+def _covered(strings: list[bytes], least: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of the strings that also occur in one with a smaller ``least`` id,
+    joined where they touch: string, start, end."""
+    width = max(map(len, strings)) + 1
+    edge = np.zeros(len(strings) * width, dtype=np.int32)
+    for size, string, place in repeat_groups(strings, length):
+        later = least[string] > least[string].min()
+        at = string[later] * width + place[later]
+        np.add.at(edge, at, 1)
+        np.add.at(edge, at + size, -1)
+    inside = np.concatenate([[False], np.cumsum(edge) > 0])
+    start, end = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+    return start // width, start % width, end % width
 
-    Every window of ``length`` bytes goes by its lowest gram hash, so equal
-    windows meet wherever they stand.  Grams that one document alone has are
-    dropped on their hashes.  Around the others, the distinct strings are
-    gathered with the smallest id that holds each, so a passage costs the same
-    however often it occurs, and suffix arrays over them find the repeats.
 
-    A null text is empty, and shorter texts than ``length`` have no spans.  Rows
-    that repeat an id are one document; null ids neither lose nor take text.
-    """
-    kind = dict(docs.dtypes)[id_column]
-    texts = (docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-             .where("id is not null"))
+def _text_spans(texts: DataFrame, length: int) -> DataFrame:
+    """(id, content, start, end) for (id, content, text), see ``repeated_spans``."""
+    kind = dict(texts.dtypes)["id"]
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 data, first = text_bytes(part.column("text"))
                 found = [np.unique(key_runs(data[a:b], length)[0]) for a, b in zip(first[:-1], first[1:])]
-                row = np.repeat(np.arange(len(found)), [len(x) for x in found])
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(np.concatenate(found))],
-                                                 names=["id", "key"])
+                row = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+                yield pa.RecordBatch.from_arrays([part.column("id").take(row), part.column("content").take(row),
+                                                  pa.array(np.concatenate(found))], names=["id", "content", "key"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, shared in zip(*(batch.column(c) for c in ("id", "text", "keys"))):
+            for row, (text, shared) in enumerate(zip(batch.column("text"), batch.column("keys"))):
                 text = np.frombuffer(text.as_buffer(), dtype=np.uint8)
                 found, first, last = key_runs(text, length)
                 use = np.flatnonzero(np.isin(found, shared.values.to_numpy()))
+                same = pa.array(np.full(len(use), row))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key.as_py()] * len(use), batch.column("id").type), pa.array(found[use]), pa.array(first[use]),
+                    [batch.column("id").take(same), batch.column("content").take(same), pa.array(found[use]), pa.array(first[use]),
                      pa.array([text[a:b + length].tobytes() for a, b in zip(first[use], last[use])], pa.binary())],
-                    names=["id", "key", "start", "string"])
+                    names=["id", "content", "key", "start", "string"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each string the parts that occur under a smaller id: place, size
-        and that id."""
+        """The parts of each string that all its documents lose, and the whole
+        string, which all but the first of them lose."""
         def found(rows: pa.Table) -> pa.RecordBatch:
             texts, least = rows.column("string").to_pylist(), rows.column("least").to_numpy()
-            out = [(s, p, np.full(len(s), size), np.full(len(s), least[s].min())) for size, s, p in repeat_groups(texts, length)]
-            out.append((np.arange(len(texts)), np.zeros(len(texts), np.int64), np.array([len(t) for t in texts]), least))
-            s, p, size, low = map(np.concatenate, zip(*out))
+            string, start, end = _covered(texts, least, length)
+            several = np.flatnonzero(rows.column("most").to_numpy() > least)
+            row = pa.array(np.concatenate([string, several]))
             return pa.RecordBatch.from_arrays(
-                [rows.column("key").combine_chunks().take(pa.array(s)), rows.column("string").combine_chunks().take(pa.array(s)),
-                 pa.array(p), pa.array(size.astype(np.int64)), pa.array(low)], names=["key", "string", "place", "size", "low"])
+                [*(rows.column(c).combine_chunks().take(row) for c in ("key", "code")),
+                 pa.array(np.concatenate([start, np.zeros(len(several), np.int64)])),
+                 pa.array(np.concatenate([end, np.array([len(texts[k]) for k in several], np.int64)])),
+                 pa.array(np.repeat([False, True], [len(string), len(several)])),
+                 rows.column("least").combine_chunks().take(row)], names=["key", "code", "a", "b", "spares_first", "least"])
 
         held = None
         for batch in batches:
@@ -152,17 +165,49 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
         if held is not None and held.num_rows:
             yield found(held)
 
-    shared = (texts.mapInArrow(keys, f"id {kind}, key long").groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low < high").select("key"))
-    wanted = (texts.mapInArrow(keys, f"id {kind}, key long").join(shared, "key", "left_semi")
-              .groupBy("id").agg(F.collect_set("key").alias("keys")))
-    placed = (texts.join(wanted, "id").mapInArrow(strings, f"id {kind}, key long, start long, string binary").checkpoint())
-    distinct = placed.groupBy("key", "string").agg(F.min("id").alias("least"))
-    parts = (distinct.repartition("key").sortWithinPartitions("key", "string")
-             .mapInArrow(repeats, f"key long, string binary, place long, size long, low {kind}"))
-    return (placed.join(parts, ["key", "string"]).where("low < id")
-            .select("id", (F.col("start") + F.col("place")).alias("start"),
-                    (F.col("start") + F.col("place") + F.col("size")).alias("end")).distinct())
+    spark = texts.sparkSession
+    firsts = texts.groupBy("content").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("content", "first")
+    copies = texts.select("id", "content", F.octet_length("text").cast("long").alias("end")).join(firsts, "content").where("id > first")
+    keyed = texts.mapInArrow(keys, f"id {kind}, content binary, key long")
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    wanted = (keyed.join(shared, "key", "left_semi").groupBy("id", "content").agg(F.collect_set("key").alias("keys"))
+              .join(copies.select("id", "content"), ["id", "content"], "left_anti"))
+    # Strings of one text overlap, so a compressed table holds them in little space.
+    folder = scratch_path(spark, "passages")
+    (texts.join(wanted, ["id", "content"]).mapInArrow(strings, f"id {kind}, content binary, key long, start long, string binary")
+     .withColumn("code", F.xxhash64("string")).write.option("compression", "zstd").parquet(folder))
+    placed = spark.read.parquet(folder)
+    distinct = placed.groupBy("key", "code", "string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    parts = (distinct.repartition("key").sortWithinPartitions("key")
+             .mapInArrow(repeats, f"key long, code long, a long, b long, spares_first boolean, least {kind}"))
+    passages = (placed.select("id", "content", "key", "code", "start").join(parts, ["key", "code"])
+                .where("not spares_first or id > least")
+                .select("id", "content", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end")))
+    whole = copies.where(F.col("end") >= length).select("id", "content", F.lit(0).cast("long").alias("start"), "end")
+    return passages.unionByName(whole).distinct()
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    return docs.select(F.col(id_column).alias("id"), F.unhex(F.sha2(text, 256)).alias("content"), text.alias("text"))
+
+
+def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, start, end): byte ranges of texts covered by strings of ``length``
+    bytes that also occur in a document with a smaller id.  Ranges may overlap.
+
+    Every window of ``length`` bytes goes by its lowest gram hash, so equal
+    windows meet wherever they stand.  Grams that one document alone has are
+    dropped on their hashes.  Around the others, the distinct strings are
+    gathered with the smallest id that holds each, so a passage costs the same
+    however often it occurs, and suffix arrays over them find the repeats.
+    Of equal texts only the first is searched; the others are repeats as a whole.
+
+    A null text is empty, and shorter texts than ``length`` have no spans.  Rows
+    that repeat an id are one document; null ids neither lose nor take text.
+    """
+    return (_text_spans(_texts(docs, id_column, text_column).where("id is not null"), length)
+            .select("id", "start", "end").distinct())
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -170,7 +215,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     where they touch, and ``kept``, the bytes that are left.  See
     ``repeated_spans`` for what goes."""
     kind = dict(docs.dtypes)[id_column]
-    spans = (repeated_spans(docs, length, id_column, text_column).groupBy("id")
+    texts = _texts(docs, id_column, text_column)
+    spans = (_text_spans(texts.where("id is not null"), length).groupBy("id", "content")
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,6 +239,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
                 names=["id", "n_bytes", "removed", "kept"])
 
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return texts.join(spans, "id", "left").mapInArrow(
+    return texts.join(spans, ["id", "content"], "left").mapInArrow(
         cut, f"id {kind}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", id_column)
