@@ -31,29 +31,31 @@ def window_keys(data: np.ndarray, length: int) -> np.ndarray:
     """For each place the lowest hash among the grams of the ``length`` bytes
     from there on.  Equal strings have equal keys, and neighbours mostly share
     one.  Places too close to the end have no meaning."""
-    code = np.zeros(max(len(data) - GRAM + 1, 0), dtype=np.uint64)
     half = GRAM // 2
-    for k in range(half):
-        code = code * np.uint64(256) + data[k:k + len(code)]
-    rest = np.zeros_like(code)
-    for k in range(half, GRAM):
-        rest = rest * np.uint64(256) + data[k:k + len(code)]
-    return _run_extreme(mix(code) + mix(rest ^ np.uint64(1)), length - GRAM + 1, np.minimum)
-
-
-def key_runs(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of up to ``RUN`` window starts with one key: key, first start, last
-    start."""
-    count = len(text) - length + 1
-    if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    keys = window_keys(text, length)[:count]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    size = np.diff(first, append=count)
-    if size.max() > RUN:
-        parts = -(-size // RUN)
-        first = np.repeat(first, parts) + RUN * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    return keys[first].view(np.int64), first, np.concatenate([first[1:], [count]]) - 1
+    if len(data) < GRAM:
+        return np.zeros(0, dtype=np.uint64)
+    eight = np.ndarray(len(data) - half + 1, "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
+    code = eight[:-half] * np.uint64(0x9E3779B97F4A7C15) + eight[half:]
+    return _run_extreme(mix(code), length - GRAM + 1, np.minimum)
+
+
+def key_runs(data: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of up to ``RUN`` window starts with one key, for texts that stand one
+    after the other from ``first`` on: text, key, first start, last start."""
+    keys = window_keys(data, length)[:max(len(data) - length + 1, 0)]
+    ends = np.maximum(first[1:] - length + 1, first[:-1])
+    edge = np.ones(len(data) + 1, dtype=bool)
+    edge[1:len(keys)] = keys[1:] != keys[:-1]
+    edge[first] = edge[ends] = True
+    start = np.flatnonzero(edge)
+    size = np.diff(start, append=len(data) + 1)
+    text = np.searchsorted(first, start, side="right") - 1
+    inside = start < np.append(ends, 0)[text]
+    start, size, text = start[inside], size[inside], text[inside]
+    parts = -(-size // RUN)
+    piece = RUN * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    start, size, text = np.repeat(start, parts) + piece, np.minimum(np.repeat(size, parts) - piece, RUN), np.repeat(text, parts)
+    return text, keys[start].view(np.int64), start - first[text], start - first[text] + size - 1
 
 
 def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -101,7 +103,7 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
 def _covered(strings: list[bytes], least: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Parts of the strings that also occur in one with a smaller ``least`` id,
     joined where they touch: string, start, end."""
-    width = max(map(len, strings)) + 1
+    width = max(map(len, strings), default=0) + 1
     edge = np.zeros(len(strings) * width, dtype=np.int32)
     for size, string, place in repeat_groups(strings, length):
         later = least[string] > least[string].min()
@@ -121,16 +123,20 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 data, first = text_bytes(part.column("text"))
-                found = [np.unique(key_runs(data[a:b], length)[0]) for a, b in zip(first[:-1], first[1:])]
-                row = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-                yield pa.RecordBatch.from_arrays([part.column("id").take(row), part.column("content").take(row),
-                                                  pa.array(np.concatenate(found))], names=["id", "content", "key"])
+                row, key, _, _ = key_runs(data, first, length)
+                order = np.lexsort((key, row))
+                row, key = row[order], key[order]
+                new = np.ones(len(row), dtype=bool)
+                new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
+                row = pa.array(row[new])
+                yield pa.RecordBatch.from_arrays([part.column("id").take(row), part.column("content").take(row), pa.array(key[new])],
+                                                 names=["id", "content", "key"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, (text, shared) in enumerate(zip(batch.column("text"), batch.column("keys"))):
                 text = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-                found, first, last = key_runs(text, length)
+                _, found, first, last = key_runs(text, np.array([0, len(text)]), length)
                 use = np.flatnonzero(np.isin(found, shared.values.to_numpy()))
                 same = pa.array(np.full(len(use), row))
                 yield pa.RecordBatch.from_arrays(
@@ -143,7 +149,10 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
         string, which all but the first of them lose."""
         def found(rows: pa.Table) -> pa.RecordBatch:
             texts, least = rows.column("string").to_pylist(), rows.column("least").to_numpy()
-            string, start, end = _covered(texts, least, length)
+            _, group, members = np.unique(rows.column("key").to_numpy(), return_inverse=True, return_counts=True)
+            some = np.flatnonzero(members[group] > 1)
+            string, start, end = _covered([texts[k] for k in some], least[some], length)
+            string = some[string]
             several = np.flatnonzero(rows.column("most").to_numpy() > least)
             row = pa.array(np.concatenate([string, several]))
             return pa.RecordBatch.from_arrays(
@@ -166,15 +175,16 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
             yield found(held)
 
     spark = texts.sparkSession
-    firsts = texts.groupBy("content").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("content", "first")
-    copies = texts.select("id", "content", F.octet_length("text").cast("long").alias("end")).join(firsts, "content").where("id > first")
-    keyed = texts.mapInArrow(keys, f"id {kind}, content binary, key long")
+    digests = texts.select("id", "content", F.octet_length("text").cast("long").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = digests.join(firsts, "digest").where("id > first").select("id", "content", "end").checkpoint()
+    keyed = texts.mapInArrow(keys, f"id {kind}, content long, key long")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     wanted = (keyed.join(shared, "key", "left_semi").groupBy("id", "content").agg(F.collect_set("key").alias("keys"))
               .join(copies.select("id", "content"), ["id", "content"], "left_anti"))
     # Strings of one text overlap, so a compressed table holds them in little space.
     folder = scratch_path(spark, "passages")
-    (texts.join(wanted, ["id", "content"]).mapInArrow(strings, f"id {kind}, content binary, key long, start long, string binary")
+    (texts.join(wanted, ["id", "content"]).mapInArrow(strings, f"id {kind}, content long, key long, start long, string binary")
      .withColumn("code", F.xxhash64("string")).write.option("compression", "zstd").parquet(folder))
     placed = spark.read.parquet(folder)
     distinct = placed.groupBy("key", "code", "string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
@@ -189,7 +199,7 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = F.coalesce(F.col(text_column), F.lit(""))
-    return docs.select(F.col(id_column).alias("id"), F.unhex(F.sha2(text, 256)).alias("content"), text.alias("text"))
+    return docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("content"), text.alias("text"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
