@@ -3,6 +3,7 @@ common-prefix intervals."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,6 +116,17 @@ def _covered(strings: list[bytes], least: np.ndarray, length: int) -> tuple[np.n
     return start // width, start % width, end % width
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read back.  Spark deletes the
+    shuffle files behind them once the driver's garbage is collected, so that
+    the disk holds those of one step at a time."""
+    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "passages")
+    rows.write.option("compression", "zstd").parquet(folder)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(folder)
+
+
 def _text_spans(texts: DataFrame, length: int) -> DataFrame:
     """(id, content, start, end) for (id, content, text), see ``repeated_spans``."""
     kind = dict(texts.dtypes)["id"]
@@ -174,22 +186,20 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
         if held is not None and held.num_rows:
             yield found(held)
 
-    spark = texts.sparkSession
     digests = texts.select("id", "content", F.octet_length("text").cast("long").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = digests.join(firsts, "digest").where("id > first").select("id", "content", "end").checkpoint()
+    copies = _stored(digests.join(firsts, "digest").where("id > first").select("id", "content", "end"))
     keyed = texts.mapInArrow(keys, f"id {kind}, content long, key long")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    wanted = (keyed.join(shared, "key", "left_semi").groupBy("id", "content").agg(F.collect_set("key").alias("keys"))
-              .join(copies.select("id", "content"), ["id", "content"], "left_anti"))
+    wanted = _stored(keyed.join(shared, "key", "left_semi").groupBy("id", "content").agg(F.collect_set("key").alias("keys"))
+                     .join(copies.select("id", "content"), ["id", "content"], "left_anti"))
     # Strings of one text overlap, so a compressed table holds them in little space.
-    folder = scratch_path(spark, "passages")
-    (texts.join(wanted, ["id", "content"]).mapInArrow(strings, f"id {kind}, content long, key long, start long, string binary")
-     .withColumn("code", F.xxhash64("string")).write.option("compression", "zstd").parquet(folder))
-    placed = spark.read.parquet(folder)
-    distinct = placed.groupBy("key", "code", "string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    parts = (distinct.repartition("key").sortWithinPartitions("key")
-             .mapInArrow(repeats, f"key long, code long, a long, b long, spares_first boolean, least {kind}"))
+    placed = _stored(texts.join(wanted, ["id", "content"])
+                     .mapInArrow(strings, f"id {kind}, content long, key long, start long, string binary")
+                     .withColumn("code", F.xxhash64("string")))
+    distinct = placed.groupBy("key", "string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    parts = _stored(distinct.repartition("key").sortWithinPartitions("key").withColumn("code", F.xxhash64("string"))
+                    .mapInArrow(repeats, f"key long, code long, a long, b long, spares_first boolean, least {kind}"))
     passages = (placed.select("id", "content", "key", "code", "start").join(parts, ["key", "code"])
                 .where("not spares_first or id > least")
                 .select("id", "content", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end")))
