@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 BLOCK = 1024     # vectors compared with each other when the graph begins
 PLANES = 24      # random planes that order vectors into blocks
 NEAR = "array<struct<distance:double,id:long>>"
+FEW = 0.02       # share of new neighbours in a round after which the graph is done
+SAMPLE = 200     # queries compared with all vectors to measure recall
+RECALL = 0.95    # share of their true neighbours that the search must find
 
 
 def _nearest(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,36 +48,77 @@ def _compare_blocks(k: int):
     return compare
 
 
-def _compare_groups(k: int):
-    """Each node's neighbours are compared with each other."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            group = batch.column("group")
-            flat = group.flatten()
-            ids = flat.field("id").to_numpy()
-            vectors = flat.field("vector").flatten().to_numpy().reshape(len(ids), -1)
-            ends = np.concatenate([[0], np.cumsum(group.value_lengths().to_numpy())])
-            for some in range(0, len(ends) - 1, 1000):
-                found = [(ids[a:b], *_nearest(ids[a:b], vectors[a:b], k))
-                         for a, b in zip(ends[some:some + 1000], ends[some + 1:some + 1001]) if b - a > 1]
-                if found:
-                    yield _rows(*map(list, zip(*found)))
-    return compare
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors as bytes, which Spark moves and groups faster than arrays."""
+    for batch in batches:
+        if batch.num_rows:
+            data = np.ascontiguousarray(batch.column("vector").flatten().to_numpy(), dtype=np.float64)
+            ends = np.arange(batch.num_rows + 1) * (data.nbytes // batch.num_rows)
+            packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), packed], names=["node", "vector"])
+
+
+def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node's neighbours are compared with each other.  Of the pairs, those
+    within ``reach`` count, the distance of the farthest that a node has so far."""
+    for batch in batches:
+        group = batch.column("group")
+        flat = group.flatten()
+        ids, reach, packed = flat.field("id").to_numpy(), flat.field("reach").to_numpy(), flat.field("vector")
+        ends = np.concatenate([[0], np.cumsum(group.value_lengths().to_numpy())])
+        for some in range(0, len(ends) - 1, 1000):
+            nodes, near, gaps = [], [], []
+            for a, b in zip(ends[some:some + 1000], ends[some + 1:some + 1001]):
+                x = np.frombuffer(b"".join(packed[a:b].to_pylist())).reshape(b - a, -1)
+                square = (x * x).sum(axis=1)
+                gap = np.sqrt(np.maximum(square[:, None] + square - 2 * x @ x.T, 0))
+                np.fill_diagonal(gap, np.inf)
+                i, j = np.nonzero(gap < reach[a:b, None])
+                nodes.append(ids[a + i])
+                near.append(ids[a + j])
+                gaps.append(gap[i, j])
+            yield _best(*map(np.concatenate, (nodes, near, gaps)), None)
+
+
+def _best(node: np.ndarray, near: np.ndarray, gap: np.ndarray, k: int | None) -> pa.RecordBatch:
+    """(node, near) with the k nearest different ids of each node, or all."""
+    order = np.lexsort((gap, near, node))
+    node, near, gap = node[order], near[order], gap[order]
+    new = np.ones(len(node), dtype=bool)
+    new[1:] = (node[1:] != node[:-1]) | (near[1:] != near[:-1])
+    node, near, gap = node[new], near[new], gap[new]
+    order = np.lexsort((near, gap, node))
+    node, near, gap = node[order], near[order], gap[order]
+    names, first, size = np.unique(node, return_index=True, return_counts=True)
+    if k is not None:
+        held = np.arange(len(node)) - np.repeat(first, size) < k
+        near, gap, size = near[held], gap[held], np.minimum(size, k)
+    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+    flat = pa.StructArray.from_arrays([pa.array(gap), pa.array(near)], names=["distance", "id"])
+    return pa.RecordBatch.from_arrays([pa.array(names), pa.ListArray.from_arrays(pa.array(ends), flat)], names=["node", "near"])
 
 
 def _merged(rows: DataFrame, k: int) -> DataFrame:
     """The k nearest of all that were found for a node."""
-    return rows.groupBy("node").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k).alias("near"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column("near")
+            flat = near.flatten()
+            node = np.repeat(batch.column("node").to_numpy(), near.value_lengths().to_numpy())
+            yield _best(node, flat.field("id").to_numpy(), flat.field("distance").to_numpy(), k)
+
+    return (rows.groupBy("node").agg(F.flatten(F.collect_list("near")).alias("near"))
+            .mapInArrow(merge, f"node long, near {NEAR}"))
 
 
-def neighbour_graph(nodes: DataFrame, k: int = 40, rounds: int = 2, orders: int = 4) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, k: int = 40, orders: int = 4) -> DataFrame:
     """(node, near): about the k nearest others of each (node, vector).
 
     It begins with blocks of vectors that lie on the same side of random planes,
     in several orders.  Then, in each round, nodes that share a neighbour (near
     it, or it near them) are compared with each other.  Links back to a node
     that many are near count for its k nearest of these; every node keeps its
-    own list, so none is left out.
+    own list, so none is left out.  Rounds end when few neighbours are new.
     """
     first = nodes.select(F.size("vector")).first()
     planes = np.random.default_rng(0).standard_normal((orders, PLANES, first[0] if first else 1))
@@ -92,46 +136,92 @@ def neighbour_graph(nodes: DataFrame, k: int = 40, rounds: int = 2, orders: int
     for more in found[1:]:
         graph = graph.unionByName(more)
     graph = _merged(graph, k).checkpoint()
-    for _ in range(rounds):
+    packed = nodes.mapInArrow(_packed, "node long, vector binary").checkpoint()
+    while True:
         links = graph.select("node", F.explode("near").alias("near")).select("node", "near.id", "near.distance")
         back = (links.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("distance", "node")))
                 .where(F.col("place") <= k).select(F.col("id").alias("node"), F.col("node").alias("id")))
+        full = F.when(F.size("near") == k, F.element_at("near.distance", -1))
+        reached = (packed.join(graph, "node", "left")
+                   .select(F.col("node").alias("id"), F.coalesce(full, F.lit(float("inf"))).alias("reach"), "vector"))
         groups = (links.select("node", "id").unionByName(back).unionByName(nodes.select("node", F.col("node").alias("id"))).distinct()
-                  .join(nodes.withColumnRenamed("node", "id"), "id")
-                  .groupBy("node").agg(F.collect_list(F.struct("id", "vector")).alias("group")).select("group"))
-        graph = _merged(graph.unionByName(groups.mapInArrow(_compare_groups(k // 2), f"node long, near {NEAR}")), k).checkpoint()
-    return graph
+                  .join(reached, "id")
+                  .groupBy("node").agg(F.collect_list(F.struct("id", "reach", "vector")).alias("group")).select("group"))
+        last = graph.select("node", F.col("near.id").alias("last"))
+        graph = _merged(graph.unionByName(groups.mapInArrow(_compare_groups, f"node long, near {NEAR}")), k).checkpoint()
+        new, held = graph.join(last, "node").agg(F.sum(F.size(F.array_except("near.id", "last"))), F.sum(F.size("near"))).first()
+        if (new or 0) <= FEW * (held or 0):
+            return graph
 
 
 def _distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, k: int, width: int = 48) -> DataFrame:
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, k: int, width: int) -> DataFrame:
     """(query, near): for each (query, vector, start) the k nearest nodes found.
 
     The search holds the best nodes seen, looks at the neighbours of the best
-    ``width`` of them, and ends when no query finds a nearer one.
+    ``width`` of them, each once, and ends when all of these are done.
     """
     keep = max(k, width)
     asked = queries.select("query", F.col("vector").alias("asked"))
+    best = F.slice("near.id", 1, width)
 
     def measured(pairs: DataFrame) -> DataFrame:
         return (pairs.distinct().join(nodes.select(F.col("node").alias("id"), "vector"), "id").join(asked, "query")
-                .groupBy("query").agg(F.slice(F.array_sort(F.collect_list(
-                    F.struct(_distance(F.col("asked"), F.col("vector")).alias("distance"), "id"))), 1, keep).alias("near")))
+                .select("query", F.struct(_distance(F.col("asked"), F.col("vector")).alias("distance"), "id").alias("near"))
+                .groupBy("query").agg(F.slice(F.array_sort(F.collect_list("near")), 1, keep).alias("near")))
 
-    near = measured(queries.select("query", F.col("start").alias("id"))).checkpoint()
-    last = None
+    state = (measured(queries.select("query", F.col("start").alias("id")))
+             .withColumn("done", F.array().cast("array<long>")).checkpoint())
     while True:
-        state = tuple(near.agg(F.sum(F.size("near")), F.sum(F.aggregate("near", F.lit(0.0), lambda s, x: s + x.distance))).first())
-        if state == last:
-            return near.select("query", F.slice("near", 1, k).alias("near"))
-        last = state
-        seen = near.select("query", F.explode("near.id").alias("id"))
-        front = near.select("query", F.explode(F.slice("near.id", 1, width)).alias("node"))
-        beyond = front.join(graph, "node").select("query", F.explode("near.id").alias("id"))
-        near = measured(seen.unionByName(beyond)).checkpoint()
+        front = state.select("query", F.explode(F.array_except(best, "done")).alias("node"))
+        if front.isEmpty():
+            return state.select("query", F.slice("near", 1, k).alias("near"))
+        more = measured(front.join(graph, "node").select("query", F.explode("near.id").alias("id"))).withColumnRenamed("near", "more")
+        both = F.when(F.col("more").isNull(), F.col("near")).otherwise(F.array_union("near", "more"))
+        state = (state.join(more, "query", "left")
+                 .select("query", F.slice(F.array_sort(both), 1, keep).alias("near"), F.array_union("done", best).alias("done")).checkpoint())
+
+
+def _true_distances(queries: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """(query, nearest): the k lowest distances of a few (query, vector) to all nodes."""
+    few = queries.select("query", "vector").collect()
+    names, asked = np.array([q.query for q in few], dtype=np.int64), [np.array(q.vector) for q in few]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest = np.full((len(asked), k), np.inf)
+        for batch in batches:
+            if batch.num_rows:
+                vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
+                for i, x in enumerate(asked):
+                    gaps = np.sqrt(((vectors - x) ** 2).sum(axis=1))
+                    lowest[i] = np.partition(np.concatenate([lowest[i], gaps]), k - 1)[:k]
+        some = np.isfinite(lowest)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, k)[some.ravel()]), pa.array(lowest[some])], names=["query", "distance"])
+
+    return (nodes.select("vector").mapInArrow(compare, "query long, distance double")
+            .groupBy("query").agg(F.slice(F.sort_array(F.collect_list("distance")), 1, k).alias("nearest")))
+
+
+def recall(near: DataFrame, true: DataFrame) -> float:
+    """Share of the true neighbours, other than the query itself, that were found."""
+    reach = F.element_at("nearest", -1) * (1 + 1e-9)
+    hits = F.size(F.filter("near", lambda x: x.distance <= reach))
+    found, all_ = true.join(near, "query").agg(F.sum(F.least(hits, F.size("nearest")) - 1), F.sum(F.size("nearest") - 1)).first()
+    return found / all_ if all_ else 1.0
+
+
+def search_width(queries: DataFrame, nodes: DataFrame, graph: DataFrame, k: int) -> int:
+    """The width at which the search finds enough of the true neighbours of a
+    bounded sample of the queries, which are compared with all nodes."""
+    sample = queries.orderBy(F.xxhash64("query")).limit(SAMPLE).checkpoint()
+    true = _true_distances(sample, nodes, k).checkpoint()
+    width, most = 48, nodes.count()
+    while width < most and recall(search(sample, nodes, graph, k, width), true) < RECALL:
+        width *= 2
+    return width
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "vec_id",
@@ -141,7 +231,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
 
     Every vector is in the index.  Equal vectors are one node of the graph, and
     their ids come back at the end, so copies in any number neither fill the
-    lists nor get lost.
+    lists nor get lost.  The search is as wide as a sample of the queries needs
+    to find 95% of its true neighbours.
 
     Vectors that are null, zero, or hold null or non-finite values take no part,
     nor do those of another length than the first usable row's.  Of rows that
@@ -161,7 +252,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     asked = member.join(queries.select(F.col(id_column).cast("long").alias("id")).distinct(), "id", "left_semi")
     starts = asked.select("node").distinct().join(nodes, "node").select(
         F.col("node").alias("query"), "vector", F.col("node").alias("start"))
-    near = search(starts, nodes, graph, k + 1).select("query", F.explode("near").alias("near"))
+    width = search_width(starts, nodes, graph, k + 1)
+    near = search(starts, nodes, graph, k + 1, width).select("query", F.explode("near").alias("near"))
     first = (member.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("id")))
              .where(F.col("place") <= k + 1).drop("place"))
     pairs = (asked.select(F.col("id").alias("query_id"), F.col("node").alias("query")).join(near, "query")

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from growthlens.llm import crf
+from growthlens.llm import crf, neighbours
 from growthlens.llm.language import fit_languages, tag_languages
 from growthlens.llm.neighbours import nearest_neighbours
 from growthlens.llm.quality import fit_quality, score_quality
@@ -93,3 +93,12 @@ def test_neighbours_match_all_pairs(spark):
     hits = set(expected) & {(r.query_id, r.rank, r.vec_id) for r in found}
     assert len(found) == len(expected) and len(hits) > 0.95 * len(expected)
     assert nearest_neighbours(table.where("vec_id < 0"), table).isEmpty()
+
+
+def test_neighbours_in_a_table_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 48)
+    vectors = np.random.default_rng(6).normal(size=(6000, 48))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect()
+    true = {(q, int(i)) for q in range(0, 6000, 100) for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found) == 600 and len(true & {(r.query_id, r.vec_id) for r in found}) > 0.9 * len(true)
