@@ -115,22 +115,25 @@ def neighbour_graph(nodes: DataFrame, k: int = 40, orders: int = 4) -> DataFrame
     """(node, near): about the k nearest others of each (node, vector).
 
     It begins with blocks of vectors that lie on the same side of random planes,
-    in several orders.  Then, in each round, nodes that share a neighbour (near
+    in several orders.  Where more than a block do, as in a dense cluster, they
+    are sorted along a random direction, another one in each order.  Then, in each round, nodes that share a neighbour (near
     it, or it near them) are compared with each other.  Links back to a node
     that many are near count for its k nearest of these; every node keeps its
     own list, so none is left out.  Rounds end when few neighbours are new.
     """
     first = nodes.select(F.size("vector")).first()
-    planes = np.random.default_rng(0).standard_normal((orders, PLANES, first[0] if first else 1))
+    planes = np.random.default_rng(0).standard_normal((orders, PLANES + 1, first[0] if first else 1))
     found = []
     for order in planes:
         def place(batches: Iterator[pa.RecordBatch], order=order) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-                sides = (vectors @ order.T > 0) @ (1 << np.arange(PLANES, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides)], names=["node", "vector", "side"])
-        found.append(nodes.mapInArrow(place, "node long, vector array<double>, side long").repartitionByRange("side", "node")
-                     .sortWithinPartitions("side", "node").select("node", "vector")
+                along = vectors @ order.T
+                sides = (along[:, :PLANES] > 0) @ (1 << np.arange(PLANES, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sides), pa.array(along[:, PLANES])],
+                                                 names=["node", "vector", "side", "along"])
+        found.append(nodes.mapInArrow(place, "node long, vector array<double>, side long, along double")
+                     .repartitionByRange("side", "along", "node").sortWithinPartitions("side", "along", "node").select("node", "vector")
                      .mapInArrow(_compare_blocks(k), f"node long, near {NEAR}"))
     graph = found[0]
     for more in found[1:]:

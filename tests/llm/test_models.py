@@ -102,3 +102,12 @@ def test_neighbours_in_a_table_of_many_blocks(spark, monkeypatch):
     found = nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect()
     true = {(q, int(i)) for q in range(0, 6000, 100) for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]}
     assert len(found) == 600 and len(true & {(r.query_id, r.vec_id) for r in found}) > 0.9 * len(true)
+
+
+def test_neighbours_in_a_dense_cluster_larger_than_a_block(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=16) + 0.01 * rng.normal(size=(8000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect()
+    true = {(q, int(i)) for q in range(0, 8000, 100) for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found) == 800 and len(true & {(r.query_id, r.vec_id) for r in found}) > 0.9 * len(true)
