@@ -14,7 +14,7 @@ from growthlens.llm.bytewords import mix, slices, text_bytes
 from growthlens.session import scratch_path
 
 GRAM = 16            # bytes whose hash places a window
-STRINGS = 8_000    # strings that one suffix array holds, unless one gram has more
+STRINGS = 8_000    # distinct strings around one gram that a suffix array takes
 RUN = 64           # window starts that one string holds at most
 
 
@@ -127,6 +127,19 @@ def _stored(rows: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _window_spans(placed: DataFrame, length: int) -> DataFrame:
+    """(id, content, start, end) of the windows in some strings that a smaller
+    id also has.  Each window is a key of its own, so that a common phrase in
+    ever new surroundings is spread over tasks."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("string") - length))
+    windows = (placed.select("id", "content", "start", "string", at.alias("at"))
+               .select("id", "content", (F.col("start") + F.col("at")).alias("start"),
+                       F.substring("string", F.col("at") + 1, F.lit(length)).alias("window")))
+    shared = windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    return (windows.join(shared, "window").where("id > least")
+            .select("id", "content", "start", (F.col("start") + length).alias("end")))
+
+
 def _text_spans(texts: DataFrame, length: int) -> DataFrame:
     """(id, content, start, end) for (id, content, text), see ``repeated_spans``."""
     kind = dict(texts.dtypes)["id"]
@@ -197,6 +210,11 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
     placed = _stored(texts.join(wanted, ["id", "content"])
                      .mapInArrow(strings, f"id {kind}, content long, key long, start long, string binary")
                      .withColumn("code", F.xxhash64("string")))
+    crowded = (placed.join(placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > STRINGS), "key", "left_semi")
+               .select("key", "code").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") > STRINGS).select("key").checkpoint())
+    windows = _window_spans(placed.join(crowded, "key", "left_semi"), length)
+    placed = placed.join(crowded, "key", "left_anti")
     distinct = placed.groupBy("key", "string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
     parts = _stored(distinct.repartition("key").sortWithinPartitions("key").withColumn("code", F.xxhash64("string"))
                     .mapInArrow(repeats, f"key long, code long, a long, b long, spares_first boolean, least {kind}"))
@@ -204,7 +222,7 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
                 .where("not spares_first or id > least")
                 .select("id", "content", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end")))
     whole = copies.where(F.col("end") >= length).select("id", "content", F.lit(0).cast("long").alias("start"), "end")
-    return passages.unionByName(whole).distinct()
+    return passages.unionByName(windows).unionByName(whole).distinct()
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -221,6 +239,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     dropped on their hashes.  Around the others, the distinct strings are
     gathered with the smallest id that holds each, so a passage costs the same
     however often it occurs, and suffix arrays over them find the repeats.
+    Where a gram has too many for one array, each window is looked up by itself.
     Of equal texts only the first is searched; the others are repeats as a whole.
 
     A null text is empty, and shorter texts than ``length`` have no spans.  Rows

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from growthlens.llm import repeats
 from growthlens.llm.exact_dedup import drop_exact_copies, exact_copies
 from growthlens.llm.near_dedup import near_duplicates
 from growthlens.llm.repeats import remove_repeats, repeat_groups, repeated_spans
@@ -76,6 +77,31 @@ def test_repeats_match_every_window(spark):
     assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == expected
 
 
+def test_common_phrase_in_new_surroundings_is_spread(spark, monkeypatch):
+    phrase = sentence(5, 12)[:45]
+    texts = [sentence(2 * i + 100, 12) + phrase + sentence(2 * i + 101, 12) for i in range(120)]
+    texts += [texts[7][20:] + " end", "begin " + texts[90]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole, most = repeats._covered, 40
+
+    def bounded(strings, least, length):
+        sizes = {}
+        for s in strings:
+            sizes[phrase.encode() in s] = sizes.get(phrase.encode() in s, 0) + 1
+        assert sizes.get(True, 0) <= 2 * most
+        return whole(strings, least, length)
+
+    monkeypatch.setattr(repeats, "STRINGS", most)
+    monkeypatch.setattr(repeats, "_covered", bounded)
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        windows = [text[a:a + 50] for a in range(len(text) - 49)]
+        gone = {b for a, w in enumerate(windows) if w in seen for b in range(a, a + 50)}
+        expected[i] = "".join(c for b, c in enumerate(text) if b not in gone).encode()
+        seen.update(windows)
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == expected
+
+
 def test_repeats_of_odd_rows(odd_docs):
     found = [(r.doc_id, r.n_bytes, len(r.kept)) for r in remove_repeats(odd_docs).collect()]
     assert len(found) == 13 and (4, 0, 0) in found
