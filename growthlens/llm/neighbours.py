@@ -238,7 +238,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     to find 95% of its true neighbours.
 
     Vectors that are null, zero, or hold null or non-finite values take no part,
-    nor do those of another length than the first usable row's.  Of rows that
+    nor do those of another length than most have.  Of rows that
     repeat an id, the smallest vector counts.  Queries without a usable vector
     give no rows; with fewer than k others, all come back.
     """
@@ -246,7 +246,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
               & F.exists("vector", lambda x: x != 0))
     rows = (vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
             .where(F.col("id").isNotNull() & usable).groupBy("id").agg(F.min("vector").alias("vector")).checkpoint())
-    length = rows.agg(F.min_by(F.size("vector"), "id")).first()[0] or 0
+    common = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length = common.length if common else 0
     rows = rows.where(F.size("vector") == length)
     nodes = rows.groupBy("vector").agg(F.min("id").alias("node")).select("node", "vector").checkpoint()
     member = rows.join(nodes, "vector").select("id", "node").checkpoint()

@@ -111,3 +111,10 @@ def test_neighbours_in_a_dense_cluster_larger_than_a_block(spark):
     found = nearest_neighbours(table, table.where("vec_id % 100 = 0")).collect()
     true = {(q, int(i)) for q in range(0, 8000, 100) for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]}
     assert len(found) == 800 and len(true & {(r.query_id, r.vec_id) for r in found}) > 0.9 * len(true)
+
+
+def test_one_short_vector_does_not_set_the_length(spark):
+    rows = [(0, [1.0] * 3)] + [(i, [float(i), 1.0, 2.0, 3.0]) for i in range(1, 6)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table, k=1).where("query_id in (0, 1, 5)").collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(1, 2), (5, 4)}
