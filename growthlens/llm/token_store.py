@@ -2,10 +2,11 @@
 
 A store is a folder with one ``.ids`` and one ``.index`` file per shard and a
 ``manifest`` table.  Shards hold ascending ranges of document keys.  An ids file
-is nothing but unsigned 32-bit little-endian ids, document after document.  An
-index file holds the keys in that order and a minimal perfect hash that leads
-from a key to its slot, where a fingerprint, the place of its first id and the
-number of ids stand.
+is nothing but unsigned little-endian ids, document after document, of two bytes
+each if the vocabulary allows it, else of four.  An index file names that size and
+holds the keys in that order and a minimal perfect hash that leads from a key to
+its slot, where a fingerprint, the place of its first id and the number of ids
+stand.
 """
 
 from __future__ import annotations
@@ -22,16 +23,18 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from growthlens.llm.bytewords import mix, slices, words
+from growthlens.llm.bytewords import Words, mix, slices, words
 from growthlens.llm.running import running_total
 
 BITS_PER_KEY = 2
 BATCH_BYTES = 1 << 20
+KNOWN_WORDS = 1_000_000   # words whose ids a task remembers before it starts afresh
 
 
 def key_hashes(keys, occurrence) -> np.ndarray:
     """A 64-bit hash for each key and its count of earlier rows with that key."""
-    return np.array([xxhash.xxh64_intdigest(f"{n}:{key}") for key, n in zip(keys, occurrence)], dtype=np.uint64)
+    return np.array([xxhash.xxh64_intdigest(f"{n}" if key is None else f"{n}:{key}") for key, n in zip(keys, occurrence)],
+                    dtype=np.uint64)
 
 
 class PerfectHash(NamedTuple):
@@ -103,7 +106,8 @@ class Shard:
         self.ids_path = f"{path}/{name}.ids"
         with self.files.open_input_stream(f"{path}/{name}.index") as file:
             index = np.load(io.BytesIO(file.read()))
-        self.keys, self.occurrence = index["keys"], index["occurrence"]
+        self.keys = [None if missing else key for key, missing in zip(index["keys"].tolist(), index["missing"].tolist())]
+        self.occurrence, self.kind = index["occurrence"], np.dtype(f"<u{index['id_bytes']}")
         self.hash = PerfectHash(index["bits"], index["rank"], index["levels"])
         self.fingerprint, self.start, self.length = index["fingerprint"], index["start"], index["length"]
 
@@ -122,27 +126,56 @@ class Shard:
         if slot < 0:
             return None
         with self.files.open_input_file(self.ids_path) as file:
-            return np.frombuffer(file.read_at(int(self.length[slot]) * 4, int(self.start[slot]) * 4), dtype="<u4")
+            return self.ids(file.read_at(int(self.length[slot]) * self.kind.itemsize, int(self.start[slot]) * self.kind.itemsize))
 
+    def ids(self, data: bytes) -> np.ndarray:
+        """Ids as they stand in the file, widened to four bytes."""
+        return np.frombuffer(data, dtype=self.kind).astype("<u4")
 
-def _encoded(tokenizer, column: pa.Array, by_word: bool) -> Iterator[np.ndarray]:
+
+def _encoded(tokenizer, column: pa.Array) -> Iterator[np.ndarray]:
     """The ids of each text."""
-    if not by_word:
-        for found in tokenizer.encode_batch_fast(column.to_pylist(), add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4")
-        return
-    found = words(column, lower=False)
-    _, one, of_word = np.unique(found.hash, return_index=True, return_inverse=True)
-    data = found.data.tobytes()
-    texts = [data[a:b].decode() for a, b in zip(found.start[one].tolist(), found.end[one].tolist())]
-    ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    sizes = np.array([len(x) for x in ids], dtype=np.int64)
-    flat = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(sizes.sum()))
-    size = sizes[of_word]
-    ends = np.concatenate([[0], np.cumsum(size)])
-    all_ids = flat[np.repeat((np.cumsum(sizes) - sizes)[of_word] - ends[:-1], size) + np.arange(ends[-1])]
-    for a, b in zip(ends[found.first[:-1]], ends[found.first[1:]]):
-        yield all_ids[a:b]
+    for found in tokenizer.encode_batch_fast(column.to_pylist(), add_special_tokens=False):
+        yield np.array(found.ids, dtype="<u4")
+
+
+class WordIds:
+    """Encodes texts word by word, and remembers the ids of the words it met."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hash = np.zeros(0, dtype=np.uint64)    # of known words, rising
+        self.start = self.size = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype="<u4")
+
+    def _learn(self, found: Words, hashes: np.ndarray, one: np.ndarray) -> None:
+        data = found.data.tobytes()
+        texts = [data[a:b].decode() for a, b in zip(found.start[one].tolist(), found.end[one].tolist())]
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.array([len(x) for x in ids], dtype=np.int64)
+        at = np.searchsorted(self.hash, hashes)
+        self.hash = np.insert(self.hash, at, hashes)
+        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(size.sum()))])
+
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        found = words(column, lower=False)
+        hashes, one, of_word = np.unique(found.hash, return_index=True, return_inverse=True)
+        if len(self.hash) > KNOWN_WORDS:
+            self._forget()
+        new = ~np.isin(hashes, self.hash, assume_unique=True)
+        self._learn(found, hashes[new], one[new])
+        word = np.searchsorted(self.hash, hashes)[of_word]
+        size = self.size[word]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        all_ids = self.ids[np.repeat(self.start[word] - ends[:-1], size) + np.arange(ends[-1])]
+        for a, b in zip(ends[found.first[:-1]], ends[found.first[1:]]):
+            yield all_ids[a:b]
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2, by_word: bool = False,
@@ -154,7 +187,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     manifest lists are part of the store, so a repeated task does no harm.
 
     ``by_word`` is for tokenizers that drop white space and look at nothing
-    beyond it: words that occur often are then encoded once for many texts.
+    beyond it: a task then encodes a word once, however many texts have it.
 
     A null or empty text has the end id only.  Rows that repeat a key stand next
     to each other, in the order of their texts, and are told apart by their
@@ -169,13 +202,14 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
         tokenizer = _tokenizer(definition)
         files, path = _open_folder(folder)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
-        keys, lengths = [], []
+        kind_of_id = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+        known, keys, lengths = WordIds(tokenizer), [], []
         files.create_dir(path)
         with files.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
                 for part in slices(batch):
-                    for found in _encoded(tokenizer, part.column("text"), by_word):
-                        ids = np.append(found, np.uint32(end_id))
+                    for found in known.encode(part.column("text")) if by_word else _encoded(tokenizer, part.column("text")):
+                        ids = np.append(found, end_id).astype(kind_of_id)
                         out.write(ids.tobytes())
                         lengths.append(len(ids))
                     keys.extend(part.column("id").to_pylist())
@@ -193,7 +227,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
         order[table.slots(hashes)] = np.arange(len(keys))
         index = io.BytesIO()
         np.savez(index, **table._asdict(), fingerprint=hashes.astype(np.uint32)[order], start=start[order],
-                 length=length[order], keys=np.array([str(k) for k in keys]), occurrence=occurrence)
+                 length=length[order], keys=np.array([str(k) for k in keys]), missing=np.array([k is None for k in keys]),
+                 occurrence=occurrence, id_bytes=kind_of_id.itemsize)
         with files.open_output_stream(f"{path}/{name}.index") as out:
             out.write(index.getvalue())
         yield pa.RecordBatch.from_pydict({
@@ -228,11 +263,11 @@ def read_tokens(spark: SparkSession, folder: str, id_column: str = "doc_id") ->
                     at = 0
                     while at < len(length):
                         upto = max(int(np.searchsorted(start, start[at] + BATCH_BYTES)), at + 1)
-                        data = file.read(int(length[at:upto].sum()) * 4)
+                        data = shard.ids(file.read(int(length[at:upto].sum()) * shard.kind.itemsize))
                         ends = np.concatenate([[0], np.cumsum(length[at:upto] * 4)]).astype(np.int64)
                         ids = pa.LargeBinaryArray.from_buffers(
                             pa.large_binary(), upto - at, [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data)])
-                        keys = pa.array([None if k == "None" else k for k in shard.keys[at:upto].tolist()], pa.string())
+                        keys = pa.array(shard.keys[at:upto], pa.string())
                         yield pa.RecordBatch.from_arrays(
                             [keys, pa.array(row["upto"] - row["tokens"] + start[at:upto]), ids.cast(pa.binary())],
                             names=["key", "start", "ids"])

@@ -85,3 +85,21 @@ def test_empty_tables(spark, no_docs, tmp_path):
 def test_weights_must_be_positive(odd_docs):
     with pytest.raises(ValueError):
         mix_sources(odd_docs, weights=(1, 0))
+
+
+def test_text_keys_that_look_like_null(spark, tmp_path):
+    docs = spark.createDataFrame([("None", "a b"), (None, "c"), ("", "d")], "doc_id string, text string")
+    write_tokens(docs, tokenizer_file("word_bpe_49k.json"), str(tmp_path / "store"), by_word=True)
+    found = read_tokens(spark, str(tmp_path / "store")).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, "", "None"] and [len(r.ids) for r in found] == [8, 8, 12]
+
+
+def test_wide_ids_take_four_bytes(spark, odd_docs, tmp_path):
+    path = tokenizer_file("word_bpe_49k.json")
+    write_tokens(odd_docs, path, str(tmp_path / "narrow"), by_word=True)
+    write_tokens(odd_docs, path, str(tmp_path / "wide"), end_id=1 << 20)
+    ids = [[np.frombuffer(r.ids, "<u4").tolist() for r in read_tokens(spark, str(tmp_path / name)).orderBy("start").collect()]
+           for name in ("narrow", "wide")]
+    assert [x[:-1] for x in ids[0]] == [x[:-1] for x in ids[1]] and {x[-1] for x in ids[1]} == {1 << 20}
+    size = [sum(f.stat().st_size for f in (tmp_path / name).glob("*.ids")) for name in ("narrow", "wide")]
+    assert size[1] == 2 * size[0]
