@@ -49,10 +49,11 @@ def _compare_blocks(k: int):
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as bytes, which Spark moves and groups faster than arrays."""
+    """Vectors as the bytes of 32-bit floats, which Spark moves and groups faster
+    than arrays.  The graph needs no more digits; the search has them all."""
     for batch in batches:
         if batch.num_rows:
-            data = np.ascontiguousarray(batch.column("vector").flatten().to_numpy(), dtype=np.float64)
+            data = np.ascontiguousarray(batch.column("vector").flatten().to_numpy(), dtype=np.float32)
             ends = np.arange(batch.num_rows + 1) * (data.nbytes // batch.num_rows)
             packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays([batch.column("node"), packed], names=["node", "vector"])
@@ -69,7 +70,7 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for some in range(0, len(ends) - 1, 1000):
             nodes, near, gaps = [], [], []
             for a, b in zip(ends[some:some + 1000], ends[some + 1:some + 1001]):
-                x = np.frombuffer(b"".join(packed[a:b].to_pylist())).reshape(b - a, -1)
+                x = np.frombuffer(b"".join(packed[a:b].to_pylist()), np.float32).reshape(b - a, -1).astype(np.float64)
                 square = (x * x).sum(axis=1)
                 gap = np.sqrt(np.maximum(square[:, None] + square - 2 * x @ x.T, 0))
                 np.fill_diagonal(gap, np.inf)
