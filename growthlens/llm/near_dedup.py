@@ -214,15 +214,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                .select("id", "component").distinct().checkpoint())
     if not closest.isEmpty():
         sets = _whole_sets(texts, closest.select("id"), shingle_words)
-        rare = _shared_lists(_rare_postings(sets, closest, percent)).join(signed, "id").checkpoint()
+        rare = _shared_lists(_rare_postings(sets, closest, percent).checkpoint()).join(signed, "id").checkpoint()
         # From the first shared shingle on, both sets must hold all that they need in common.
         left = F.least(F.col("m.n_shingles") - F.col("m.place"), F.col("o.n_shingles") - F.col("o.place"))
         room = left * (100 + percent) >= (F.col("m.n_shingles") + F.col("o.n_shingles")) * percent
         across = (rare.where("component != main").alias("m").join(rare.alias("o"), "posting").where(apart & room)
                   .select(F.greatest("m.id", "o.id").alias("a"), F.least("m.id", "o.id").alias("b")).distinct()
                   .join(near_head, ["a", "b"], "left_anti"))
-        links = links.unionByName(_confirmed(across, sets, percent))
-        joined = components(links).checkpoint()
+        # Only components are left to join, so the nodes of this graph are components.
+        between = (_confirmed(across, sets, percent).join(closest.toDF("a", "x"), "a").join(closest.toDF("b", "y"), "b")
+                   .select(F.col("x").alias("a"), F.col("y").alias("b")))
+        merged = components(between).checkpoint()
+        singles = closest.where("id = component").join(joined, "id", "left_anti").select("id", "component")
+        joined = (joined.unionByName(singles).join(merged.toDF("component", "into"), "component", "left")
+                  .select("id", F.coalesce("into", "component").alias("component")).checkpoint())
 
     of_class = (classes.select("set_a", "set_b", "n_shingles", "id").join(joined, "id", "left")
                 .select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id")))
