@@ -14,14 +14,20 @@ from growthlens.llm import exact_dedup, jobs, language, mixing, near_dedup
 from growthlens.session import scratch_path
 
 
+LEAST_LANGUAGE_SCORE = 0.5
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told, as they hold no letter.
-    Tables without any labelled document are held to the same rule."""
+    """Keeps documents that are mostly in one of the labelled languages: those
+    whose words belong to it with a mean probability of a half or more.  Texts
+    without a letter, null and empty ones among them, go.  Without any labelled
+    document, all texts with a letter stay."""
     if docs.where("lang is not null").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
     model = language.fit_languages(docs, docs.select("doc_id", "lang"))
     tagged = language.tag_languages(docs, model, prefix="__lang_")
-    return tagged.where(F.col("__lang_pred") != language.UNKNOWN).select(*(F.col(f"`{c}`") for c in docs.columns))
+    known = (F.col("__lang_pred") != language.UNKNOWN) & (F.col("__lang_score") >= LEAST_LANGUAGE_SCORE)
+    return tagged.where(known).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
