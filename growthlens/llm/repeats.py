@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from growthlens.llm.bytewords import mix, slices, text_bytes
 from growthlens.session import scratch_path
@@ -116,15 +116,27 @@ def _covered(strings: list[bytes], least: np.ndarray, length: int) -> tuple[np.n
     return start // width, start % width, end % width
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows, written to the shared folder and read back.  Spark deletes the
-    shuffle files behind them once the driver's garbage is collected, so that
-    the disk holds those of one step at a time."""
-    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "passages")
-    rows.write.option("compression", "zstd").parquet(folder)
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.parquet(folder)
+class _Steps:
+    """Tables of a job's steps, written to the shared folder and read back.
+    Spark deletes the shuffle files behind them once the driver's garbage is
+    collected, so that the disk holds those of one step at a time."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_path(self.spark, "passages")
+        rows.write.option("compression", "zstd").parquet(folder)
+        self.folders.append(folder)
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+        return self.spark.read.parquet(folder)
+
+    def delete_all_but_last(self) -> None:
+        """Deletes the tables that the last one was made of."""
+        for folder in self.folders[:-1]:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def _window_spans(placed: DataFrame, length: int) -> DataFrame:
@@ -141,8 +153,8 @@ def _window_spans(placed: DataFrame, length: int) -> DataFrame:
 
 
 def _text_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(id, content, start, end) for (id, content, text), see ``repeated_spans``."""
-    kind = dict(texts.dtypes)["id"]
+    """(id, content, spans) for (id, content, text), see ``repeated_spans``."""
+    kind, steps = dict(texts.dtypes)["id"], _Steps(texts.sparkSession)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,11 +193,11 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
             several = np.flatnonzero(rows.column("most").to_numpy() > least)
             row = pa.array(np.concatenate([string, several]))
             return pa.RecordBatch.from_arrays(
-                [*(rows.column(c).combine_chunks().take(row) for c in ("key", "code")),
+                [rows.column("code").combine_chunks().take(row),
                  pa.array(np.concatenate([start, np.zeros(len(several), np.int64)])),
                  pa.array(np.concatenate([end, np.array([len(texts[k]) for k in several], np.int64)])),
                  pa.array(np.repeat([False, True], [len(string), len(several)])),
-                 rows.column("least").combine_chunks().take(row)], names=["key", "code", "a", "b", "spares_first", "least"])
+                 rows.column("least").combine_chunks().take(row)], names=["code", "a", "b", "spares_first", "least"])
 
         held = None
         for batch in batches:
@@ -201,28 +213,31 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
 
     digests = texts.select("id", "content", F.octet_length("text").cast("long").alias("end"), F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = _stored(digests.join(firsts, "digest").where("id > first").select("id", "content", "end"))
+    copies = steps.store(digests.join(firsts, "digest").where("id > first").select("id", "content", "end"))
     keyed = texts.mapInArrow(keys, f"id {kind}, content long, key long")
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    wanted = _stored(keyed.join(shared, "key", "left_semi").groupBy("id", "content").agg(F.collect_set("key").alias("keys"))
+    wanted = steps.store(keyed.join(shared, "key", "left_semi").groupBy("id", "content").agg(F.collect_set("key").alias("keys"))
                      .join(copies.select("id", "content"), ["id", "content"], "left_anti"))
     # Strings of one text overlap, so a compressed table holds them in little space.
-    placed = _stored(texts.join(wanted, ["id", "content"])
+    placed = steps.store(texts.join(wanted, ["id", "content"])
                      .mapInArrow(strings, f"id {kind}, content long, key long, start long, string binary")
-                     .withColumn("code", F.xxhash64("string")))
+                     .withColumn("code", F.xxhash64("key", "string")))
     crowded = (placed.join(placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > STRINGS), "key", "left_semi")
                .select("key", "code").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > STRINGS).select("key").checkpoint())
     windows = _window_spans(placed.join(crowded, "key", "left_semi"), length)
     placed = placed.join(crowded, "key", "left_anti")
     distinct = placed.groupBy("key", "string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    parts = _stored(distinct.repartition("key").sortWithinPartitions("key").withColumn("code", F.xxhash64("string"))
-                    .mapInArrow(repeats, f"key long, code long, a long, b long, spares_first boolean, least {kind}"))
-    passages = (placed.select("id", "content", "key", "code", "start").join(parts, ["key", "code"])
+    parts = steps.store(distinct.repartition("key").sortWithinPartitions("key").withColumn("code", F.xxhash64("key", "string"))
+                    .mapInArrow(repeats, f"code long, a long, b long, spares_first boolean, least {kind}"))
+    passages = (placed.select("id", "content", "code", "start").join(parts, "code")
                 .where("not spares_first or id > least")
                 .select("id", "content", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end")))
     whole = copies.where(F.col("end") >= length).select("id", "content", F.lit(0).cast("long").alias("start"), "end")
-    return passages.unionByName(windows).unionByName(whole).distinct()
+    spans = steps.store(passages.unionByName(windows).unionByName(whole).groupBy("id", "content")
+                        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    steps.delete_all_but_last()
+    return spans
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -246,7 +261,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     that repeat an id are one document; null ids neither lose nor take text.
     """
     return (_text_spans(_texts(docs, id_column, text_column).where("id is not null"), length)
-            .select("id", "start", "end").distinct())
+            .select("id", F.explode("spans").alias("span")).select("id", "span.start", "span.end").distinct())
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -255,8 +270,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     ``repeated_spans`` for what goes."""
     kind = dict(docs.dtypes)[id_column]
     texts = _texts(docs, id_column, text_column)
-    spans = (_text_spans(texts.where("id is not null"), length).groupBy("id", "content")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    spans = _text_spans(texts.where("id is not null"), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
