@@ -182,8 +182,8 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
                     names=["id", "content", "key", "start", "string"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The parts of each string that all its documents lose, and the whole
-        string, which all but the first of them lose."""
+        """The parts of each string that its first document loses, and the whole
+        string, which the others lose, if there are any."""
         def found(rows: pa.Table) -> pa.RecordBatch:
             texts, least = rows.column("string").to_pylist(), rows.column("least").to_numpy()
             _, group, members = np.unique(rows.column("key").to_numpy(), return_inverse=True, return_counts=True)
@@ -197,7 +197,8 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
                  pa.array(np.concatenate([start, np.zeros(len(several), np.int64)])),
                  pa.array(np.concatenate([end, np.array([len(texts[k]) for k in several], np.int64)])),
                  pa.array(np.repeat([False, True], [len(string), len(several)])),
-                 rows.column("least").combine_chunks().take(row)], names=["code", "a", "b", "spares_first", "least"])
+                 pa.array(np.isin(row.to_numpy(), several)),
+                 rows.column("least").combine_chunks().take(row)], names=["code", "a", "b", "whole", "shared", "least"])
 
         held = None
         for batch in batches:
@@ -229,9 +230,9 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
     placed = placed.join(crowded, "key", "left_anti")
     distinct = placed.groupBy("key", "string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
     parts = steps.store(distinct.repartition("key").sortWithinPartitions("key").withColumn("code", F.xxhash64("key", "string"))
-                    .mapInArrow(repeats, f"code long, a long, b long, spares_first boolean, least {kind}"))
+                    .mapInArrow(repeats, f"code long, a long, b long, whole boolean, shared boolean, least {kind}"))
     passages = (placed.select("id", "content", "code", "start").join(parts, "code")
-                .where("not spares_first or id > least")
+                .where("not shared or whole = (id > least)")
                 .select("id", "content", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end")))
     whole = copies.where(F.col("end") >= length).select("id", "content", F.lit(0).cast("long").alias("start"), "end")
     spans = steps.store(passages.unionByName(windows).unionByName(whole).groupBy("id", "content")
