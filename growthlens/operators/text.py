@@ -19,15 +19,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.functions.texts import after_title
 from growthlens.functions.vectors import cosine
 
 
 def tokens(text: str | Column = "text") -> Column:
     """Tokens of the text after its first line, in order, empty tokens dropped."""
-    text = F.col(text) if isinstance(text, str) else text
-    cut = F.instr(text, "\n")
-    rest = F.when(cut > 0, F.substr(text, cut + 1)).otherwise(F.lit(""))
-    return F.array_remove(F.split(rest, "[ \n]"), "")
+    return F.array_remove(F.split(F.coalesce(after_title(text), F.lit("")), "[ \n]"), "")
 
 
 def tokenize(docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
