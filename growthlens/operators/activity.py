@@ -128,6 +128,21 @@ def quality_report(activity: DataFrame, known_blogs: DataFrame) -> DataFrame:
                  unknown.cast("bigint").alias("unknown_blog")))
 
 
+def retention(months: DataFrame) -> DataFrame:
+    """``(cohort_month, month, cohort_users, active_users, retention)`` from rows of
+    (user_id, month).  A user's cohort is their first month.
+
+    Rows are reduced to one per user and month first, so an account with very
+    many rows weighs no more than others.
+    """
+    active = months.where("month is not null").select("user_id", "month").distinct()
+    first = active.groupBy("user_id").agg(F.collect_list("month").alias("months"))
+    pairs = (first.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+             .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return pairs.select("cohort_month", "month", size.alias("cohort_users"), "active_users", (F.col("active_users") / size).alias("retention"))
+
+
 def filter_cohort(rows: DataFrame, cohort: DataFrame, key: str = "user_id") -> DataFrame:
     """Rows whose ``key`` is in ``cohort`` (a left semi join: each row at most
     once however often the cohort lists the user).  Adaptive execution picks a

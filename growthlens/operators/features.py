@@ -117,8 +117,9 @@ def rank_by_statistic(scores: DataFrame, k: int) -> DataFrame:
 
 def rank_by_p_value(scores: DataFrame, k: int) -> DataFrame:
     """The ``k`` positions with the smallest p-value, then larger statistic,
-    then lower position."""
-    order = Window.orderBy(F.col("p_value").asc(), _stable().desc(), F.col("feature_index").asc())
+    then lower position.  P-values count to ten digits, so that rounding doesn't
+    decide between equal features."""
+    order = Window.orderBy(F.format_string("%.9e", "p_value").cast("double").asc(), _stable().desc(), F.col("feature_index").asc())
     return (scores.withColumn("rank", F.row_number().over(order).cast("int"))
             .filter(F.col("rank") <= k))
 

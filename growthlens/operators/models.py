@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,45 +43,59 @@ class GramStats:
 
 def _partial_gram(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        xtx = np.zeros((width, width))
-        xty = np.zeros(width)
-        yty, n = 0.0, 0
+        sums: dict[int, list] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack(pdf["x"].to_numpy()).astype(np.float64)
-            y = pdf["y"].to_numpy(dtype=np.float64)
-            xtx += x.T @ x
-            xty += x.T @ y
-            yty += float(y @ y)
-            n += len(y)
-        if n == 0:
-            return
-        ids = list(range(width)) + [width, width + 1]
-        values = [xtx[i] for i in range(width)] + [xty, np.array([float(n), yty])]
-        yield pd.DataFrame({"row_id": ids, "values": values})
+            for group, rows in pdf.groupby("g"):
+                x = np.vstack(rows["x"].to_numpy()).astype(np.float64)
+                y = rows["y"].to_numpy(dtype=np.float64)
+                held = sums.setdefault(group, [np.zeros((width, width)), np.zeros(width), np.zeros(2)])
+                held[0] += x.T @ x
+                held[1] += x.T @ y
+                held[2] += (float(len(y)), float(y @ y))
+        for group, (xtx, xty, rest) in sums.items():
+            yield pd.DataFrame({"group_id": group, "row_id": range(width + 2), "values": [*xtx, xty, rest]})
     return run
 
 
 def gram_statistics(df: DataFrame, width: int, features_col: str = "features",
                     label_col: str = "label") -> GramStats:
-    """``X'X``, ``X'y``, ``y'y`` and ``n`` of ``df`` in one pass.
+    """``X'X``, ``X'y``, ``y'y`` and ``n`` of ``df`` in one pass."""
+    groups = grouped_gram_statistics(df.withColumn("__all", F.lit(0)), width, "__all", features_col, label_col)
+    return groups.get(0, GramStats(0, np.zeros((width, width)), np.zeros(width), 0.0))
 
-    Each task emits ``width + 2`` partial rows; they are summed per row id by
-    ``Summarizer`` across tasks, and only the final ``width x width`` matrix
-    reaches the driver.
+
+def grouped_gram_statistics(df: DataFrame, width: int, group_col: str, features_col: str = "features",
+                            label_col: str = "label") -> dict[int, GramStats]:
+    """The statistics of each group of rows, all in one pass.  ``group_col`` is an
+    integer with few values, such as a tier.
+
+    Each task emits ``width + 2`` partial rows a group; they are summed per row
+    id by ``Summarizer`` across tasks, and only the final ``width x width``
+    matrices reach the driver.
     """
-    parts = (df.select(F.col(features_col).alias("x"), F.col(label_col).cast("double").alias("y"))
-             .mapInPandas(_partial_gram(width), "row_id int, values array<double>"))
-    summed = (parts.groupBy("row_id")
+    parts = (df.select(F.col(group_col).cast("int").alias("g"), F.col(features_col).alias("x"),
+                       F.col(label_col).cast("double").alias("y"))
+             .mapInPandas(_partial_gram(width), "group_id int, row_id int, values array<double>"))
+    summed = (parts.groupBy("group_id", "row_id")
               .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("s"))
               .collect())
-    if not summed:
-        return GramStats(0, np.zeros((width, width)), np.zeros(width), 0.0)
-    by_id = {r["row_id"]: np.asarray(r["s"], dtype=np.float64) for r in summed}
-    xtx = np.vstack([by_id[i] for i in range(width)])
-    n, yty = by_id[width + 1]
-    return GramStats(int(round(n)), xtx, by_id[width], float(yty))
+    found = {}
+    for group in {r["group_id"] for r in summed}:
+        by_id = {r["row_id"]: np.asarray(r["s"], dtype=np.float64) for r in summed if r["group_id"] == group}
+        n, yty = by_id[width + 1]
+        found[group] = GramStats(int(round(n)), np.vstack([by_id[i] for i in range(width)]), by_id[width], float(yty))
+    return found
+
+
+def ridge_weights(stats: GramStats, penalty: float = 0.01) -> np.ndarray:
+    """Weights of a linear regression without intercept, for features brought to
+    a root mean square of 1 and a small penalty, which keeps them finite with
+    fewer rows than features or with equal ones.  Features that are always 0
+    have weight 0."""
+    size = np.sqrt(np.diagonal(stats.xtx) / max(stats.n, 1))
+    scale = np.divide(1.0, size, out=np.zeros_like(size), where=size > 0)
+    g = stats.xtx * np.outer(scale, scale) / max(stats.n, 1)
+    return scale * np.linalg.solve(g + penalty * np.eye(len(size)), stats.xty * scale / max(stats.n, 1))
 
 
 @dataclass
@@ -191,6 +205,15 @@ def fit_least_squares(train: DataFrame, label_col: str = "label", features_col:
     return reg.fit(as_vector(train, features_col))
 
 
+def fit_boosted_trees(train: DataFrame, rounds: int = 20, max_depth: int = 3, step: float = 0.1, seed: int = 1234,
+                      label_col: str = "label", features_col: str = "features"):
+    """Gradient-boosted regression trees; each round corrects a part of the
+    error that is left."""
+    reg = GBTRegressor(maxIter=rounds, maxDepth=max_depth, stepSize=step, subsamplingRate=0.7, seed=seed,
+                       labelCol=label_col, featuresCol="vec")
+    return reg.fit(as_vector(train, features_col))
+
+
 def predict(model, df: DataFrame, features_col: str = "features") -> DataFrame:
     """``df`` with ``prediction`` from a fitted ``pyspark.ml`` model."""
     out = model.transform(as_vector(df, features_col))

@@ -111,3 +111,21 @@ def tier_profile(profile: DataFrame, tier_col: str = "tier") -> DataFrame:
     return (profile.groupBy(tier_col)
             .agg(F.count(F.lit(1)).alias("users"),
                  *[F.avg(c).alias(f"mean_{c}") for c in SUMMARY_FEATURES]))
+
+
+def reception(posts: DataFrame, received: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """``(user_id, posts, n_<kind>..., users)`` per author of ``posts``: how often
+    and by how many different users the posts were met with each kind of
+    ``received``.  A post counts for each of its authors.
+
+    Rows are counted per post and user before they meet the authors, and per
+    author and user before users are counted, so a very popular post is spread
+    over tasks and brings each of its users once.
+    """
+    owned = posts.select(F.col("user_id").alias("author"), F.col("blog_id").alias("object_id")).distinct()
+    names = [f"n_{kind}" for kind in kinds]
+    per_post = received.groupBy("object_id", "user_id").agg(*(F.count_if(F.col("kind") == kind).alias(n) for kind, n in zip(kinds, names)))
+    per_user = per_post.join(owned, "object_id").groupBy("author", "user_id").agg(*(F.sum(n).alias(n) for n in names))
+    totals = per_user.groupBy("author").agg(*(F.sum(n).alias(n) for n in names), F.count(F.lit(1)).alias("users"))
+    return (owned.groupBy("author").agg(F.count(F.lit(1)).alias("posts")).join(totals, "author", "left")
+            .select(F.col("author").alias("user_id"), "posts", *(F.coalesce(n, F.lit(0)).alias(n) for n in (*names, "users"))))

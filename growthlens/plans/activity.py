@@ -4,6 +4,8 @@ DataFrame (jobs that must write data do so before returning)."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,14 @@ def site_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.site_monthly_activity(activity_rows(spark, data_dir))
 
 
+def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users who first became active in a month are active again in
+    each later one, over all kinds of activity with a readable time."""
+    parts = [normalize_log(read_table(spark, data_dir, source), source)
+             .select("user_id", F.date_format(parse_wall_clock("ts", layout), "yyyy-MM").alias("month")) for source, layout in LAYOUTS.items()]
+    return act.retention(reduce(DataFrame.unionByName, parts))
+
+
 def heavy_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most active users with their share of all activity."""
     return act.heavy_users(activity_rows(spark, data_dir), top=100)
@@ -192,3 +202,13 @@ SELECT source, kind,
 FROM copies c LEFT JOIN known k ON c.object_id = k.blog_id
 GROUP BY source, kind
 """
+
+MONTHLY_RETENTION_SQL = ACTIVITY_ROWS_SQL + """
+, active AS (SELECT DISTINCT user_id, month FROM activity
+  WHERE (source = 'browse_log' AND try_strptime(ts, '%Y%m%d %H:%M:%S') IS NOT NULL)
+     OR (source <> 'browse_log' AND try_strptime(ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL)),
+cohort AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohort GROUP BY cohort_month)
+SELECT cohort_month, month, cohort_users, count(*) AS active_users, count(*) / cohort_users AS retention
+FROM active JOIN cohort USING (user_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_users
+"""

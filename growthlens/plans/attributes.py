@@ -55,6 +55,13 @@ def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = scoring_lines(spark, data_dir)
     attrs = user_attributes(read_attribute_rows(spark, data_dir), users=lines)
+    fail_on_missing(lines, attrs)
+    return lines.join(attrs, "user_id", "inner").select("line_no", "user_id", "features", "width")
+
+
+def fail_on_missing(lines: DataFrame, attrs: DataFrame) -> None:
+    """Fails if a listed user is not in ``attrs``, and stores all such ids."""
+    spark = lines.sparkSession
     missing = lines.join(attrs, "user_id", "left_anti").select("user_id").distinct()
     if not missing.isEmpty():
         report = scratch_path(spark, "missing-attributes")
@@ -62,7 +69,6 @@ def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = spark.read.parquet(report)
         some = ", ".join(r.user_id for r in stored.orderBy("user_id").limit(5).collect())
         raise ValueError(f"{stored.count()} scoring ids have no attribute line, listed in {report}; among them: {some}")
-    return lines.join(attrs, "user_id", "inner").select("line_no", "user_id", "features", "width")
 
 
 def export_scoring_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from growthlens.functions.tiers import LOW, export_label
 from growthlens.operators import features as feat
 from growthlens.operators import metrics
 from growthlens.operators import models as mdl
+from growthlens.operators.labels import shift_labels
 from growthlens.operators.profile import FEATURE_COLUMNS
 from growthlens.plans.attributes import middle_tier_rows, scoring_rows, tier_labelled_rows
 from growthlens.plans.profiles import user_feature_table
@@ -74,6 +75,21 @@ def relabel_scale_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return rows
 
 
+def tree_training_rows(classed: DataFrame, features: list[str], label_col: str = "label",
+                       out_dir: str | None = None) -> DataFrame:
+    """``(user_id, label, features)`` for training trees, which count classes from
+    0: ``classed`` has labels from 1.  Features are scaled to unit sample
+    deviation, and the rows are written as four-decimal LIBSVM."""
+    out_dir = out_dir or scratch_path(classed.sparkSession, "tree-training")
+    rows = classed.select("user_id", F.col(label_col).cast("double").alias("label"),
+                          F.array(*(F.col(c).cast("double") for c in features)).alias("features"))
+    held: list = []
+    rows = shift_labels(feat.scale_features(_keep(rows, held))).select("user_id", "label", "features").cache()
+    write_libsvm(rows, out_dir, decimals=4)
+    _release(held)
+    return rows
+
+
 def chi_square_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 of the 93 features most associated with the three-class label."""
     held: list = []
@@ -212,25 +228,34 @@ def regression_step_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _small_result(spark, result, held)
 
 
-def predict_scoring_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fitted_scoring_rows(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """Scoring rows brought to the models' width.  Rows of another width are
+    reported first, as parquet in ``out_dir``."""
+    rows = scoring_rows(spark, data_dir)
+    (rows.where(F.col("width") != EXPECTED_WIDTH).select("line_no", "user_id", "width")
+     .write.mode("errorifexists").parquet(out_dir or scratch_path(spark, "scoring-widths")))
+    return rows.select("line_no", "user_id", fit_width("features").alias("features"))
+
+
+def predict_scoring_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Least-squares growth model of the scaled middle tier applied to every
-    scoring line (same scaling), in list order."""
+    scoring line (same scaling), in list order.  Rows with fewer or more numbers
+    than the model are padded or cut, and reported in ``out_dir``."""
     held: list = []
     scaler, train = _scaled_middle_rows(spark, data_dir, held)
     model = mdl.fit_least_squares(train)
     _release(held)
-    lines = scoring_rows(spark, data_dir).withColumn("features", fit_width("features"))
-    scored = mdl.predict(model, feat.apply_scaler(scaler, lines.select("line_no", "user_id", "features")))
+    scored = mdl.predict(model, feat.apply_scaler(scaler, _fitted_scoring_rows(spark, data_dir, out_dir)))
     return scored.select("line_no", "user_id", "prediction").orderBy("line_no")
 
 
-def classify_scoring_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_scoring_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A Gini tree (depth 5, 32 bins) trained on tier-labelled attribute rows
-    predicts a tier for every scoring line, in list order."""
+    predicts a tier for every scoring line, in list order.  Rows with fewer or
+    more numbers than the tree are padded or cut, and reported in ``out_dir``."""
     train = tier_labelled_rows(spark, data_dir, EXPECTED_WIDTH)
     model = mdl.fit_decision_tree(train, seed=SEED)
-    lines = scoring_rows(spark, data_dir).withColumn("features", fit_width("features"))
-    scored = mdl.predict(model, lines.select("line_no", "user_id", "features"))
+    scored = mdl.predict(model, _fitted_scoring_rows(spark, data_dir, out_dir))
     return scored.select("line_no", "user_id", F.col("prediction").cast("int").alias("tier")) \
         .orderBy("line_no")
 

@@ -15,6 +15,9 @@ from growthlens.sources.cohorts import training_users
 from growthlens.sources.tables import read_table
 
 
+RECEIVED_KINDS = ("browse", "comment", "vote_up", "vote_down", "favorite")
+
+
 def post_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post row paired with every length row of its blog."""
     return prof.post_word_pairs(read_table(spark, data_dir, "post_log"),
@@ -73,6 +76,13 @@ def all_user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                  for c in cols]))
 
 
+def author_reception(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, comments, votes and favourites that each author's posts receive,
+    and the different users they come from."""
+    received = activity_rows(spark, data_dir, kinds=RECEIVED_KINDS)
+    return prof.reception(read_table(spark, data_dir, "post_log"), received, RECEIVED_KINDS)
+
+
 def tier_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean summary features of training users per growth tier."""
     profile = user_profile_basic(spark, data_dir).withColumn("tier", growth_tier("growth"))
@@ -239,3 +249,12 @@ SELECT cohort, CAST(count(*) AS BIGINT) AS users,
 FROM members m LEFT JOIN attr a ON m.user_id = a.user_id LEFT JOIN active x ON m.user_id = x.user_id
 GROUP BY cohort
 """
+
+AUTHOR_RECEPTION_SQL = """
+WITH posts AS (SELECT DISTINCT user_id AS author, blog_id FROM post_log),
+received AS (SELECT 'browse' AS kind, user_id, blog_id FROM browse_log UNION ALL SELECT kind, user_id, blog_id FROM reaction_log)
+SELECT author, count(DISTINCT blog_id) AS posts, """ + ", ".join(
+    f"count(*) FILTER (WHERE kind = '{kind}') AS n_{kind}" for kind in RECEIVED_KINDS) + """,
+       count(DISTINCT user_id) AS users
+FROM posts LEFT JOIN received USING (blog_id) GROUP BY author
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.operators import text as txt
+from growthlens.operators.related import most_similar
 from growthlens.sources.tables import read_table
 
 VECTOR_SIZE = 3
@@ -51,6 +52,13 @@ def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return txt.cosine_against_query(vectors, "blog_id", query_filter=F.col("n_tokens") > 0)
 
 
+def related_blog_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar other texts of every text with tokens."""
+    docs, model = _model(spark, data_dir)
+    vectors = txt.mean_token_vectors(docs, txt.word_vector_table(model), "blog_id", VECTOR_SIZE)
+    return most_similar(vectors.where("n_tokens > 0"), 10, "blog_id")
+
+
 TOKENIZE_BLOG_TEXTS_SQL = """
 WITH body AS (
   SELECT blog_id,

@@ -29,6 +29,8 @@ CASES = [
     (profiles.all_user_activity_profile, profiles.ALL_USER_ACTIVITY_PROFILE_SQL),
     (profiles.tier_feature_profile, profiles.TIER_FEATURE_PROFILE_SQL),
     (profiles.growth_tier_activity, profiles.GROWTH_TIER_ACTIVITY_SQL),
+    (profiles.author_reception, profiles.AUTHOR_RECEPTION_SQL),
+    (activity.monthly_retention, activity.MONTHLY_RETENTION_SQL),
     (profiles.cohort_coverage_report, profiles.COHORT_COVERAGE_REPORT_SQL),
     (cohorts.training_cohort, cohorts.TRAINING_COHORT_SQL),
     (cohorts.growth_tiers, cohorts.GROWTH_TIERS_SQL),
