@@ -16,6 +16,8 @@ from growthlens.llm.bytewords import slices
 # The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+ROWS = 500    # texts decoded at once
+
 
 def read_ranks(path: str) -> bytes:
     """The contents of a rank file: a line for each token, its bytes in base64
@@ -147,10 +149,10 @@ def decode(encoded: DataFrame, ranks: bytes, ids_column: str = "ids", bytes_colu
     not be valid UTF-8 where ids were cut.  Null ids give null."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(ranks)
-        for batch in batches:
+        for part in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
             texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None
-                     for ids in batch.column(ids_column)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[*batch.schema.names, bytes_column])
+                     for ids in part.column(ids_column)]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                             names=[*part.schema.names, bytes_column])
 
     return encoded.mapInArrow(join, StructType([*encoded.schema.fields]).add(bytes_column, BinaryType()))
