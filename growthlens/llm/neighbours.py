@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from growthlens.llm.disk import free_shuffle_files
+
 BLOCK = 1024     # vectors compared with each other when the graph begins
 PLANES = 24      # random planes that order vectors into blocks
 NEAR = "array<struct<distance:double,id:long>>"
@@ -140,6 +142,7 @@ def neighbour_graph(nodes: DataFrame, k: int = 40, orders: int = 4) -> DataFrame
     for more in found[1:]:
         graph = graph.unionByName(more)
     graph = _merged(graph, k).checkpoint()
+    free_shuffle_files(nodes.sparkSession)
     packed = nodes.mapInArrow(_packed, "node long, vector binary").checkpoint()
     while True:
         links = graph.select("node", F.explode("near").alias("near")).select("node", "near.id", "near.distance")
@@ -154,6 +157,7 @@ def neighbour_graph(nodes: DataFrame, k: int = 40, orders: int = 4) -> DataFrame
         last = graph.select("node", F.col("near.id").alias("last"))
         graph = _merged(graph.unionByName(groups.mapInArrow(_compare_groups, f"node long, near {NEAR}")), k).checkpoint()
         new, held = graph.join(last, "node").agg(F.sum(F.size(F.array_except("near.id", "last"))), F.sum(F.size("near"))).first()
+        free_shuffle_files(nodes.sparkSession)
         if (new or 0) <= FEW * (held or 0):
             return graph
 

@@ -3,7 +3,6 @@ common-prefix intervals."""
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from growthlens.llm.bytewords import mix, slices, text_bytes
+from growthlens.llm.disk import free_shuffle_files
 from growthlens.session import scratch_path
 
 GRAM = 16            # bytes whose hash places a window
@@ -117,9 +117,8 @@ def _covered(strings: list[bytes], least: np.ndarray, length: int) -> tuple[np.n
 
 
 class _Steps:
-    """Tables of a job's steps, written to the shared folder and read back.
-    Spark deletes the shuffle files behind them once the driver's garbage is
-    collected, so that the disk holds those of one step at a time."""
+    """Tables of a job's steps, written to the shared folder and read back, so that
+    the disk holds the shuffle files of one step at a time."""
 
     def __init__(self, spark: SparkSession):
         self.spark, self.folders = spark, []
@@ -128,8 +127,7 @@ class _Steps:
         folder = scratch_path(self.spark, "passages")
         rows.write.option("compression", "zstd").parquet(folder)
         self.folders.append(folder)
-        gc.collect()
-        self.spark.sparkContext._jvm.System.gc()
+        free_shuffle_files(self.spark)
         return self.spark.read.parquet(folder)
 
     def delete_all_but_last(self) -> None:
