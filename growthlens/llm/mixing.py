@@ -52,7 +52,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
 
     Each source's documents stand in a shuffled queue, repeated up to
     ``max_epochs`` times.  An entry's virtual finish time is the words of its
-    source up to and including it, divided by the source's target.  All entries
+    source up to its middle, divided by the source's target, so that a long
+    document may end a little before the target or after it.  All entries
     are sorted by that time and taken until the budget is used up, so at any
     point each source has had its share, and at the end each is within one
     document of its target.
@@ -78,11 +79,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     entries = (placed.where("size > 0")
                .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
                .select("row", "id", "place", "epoch", "size",
-                       ((F.col("upto") - F.col("before") + F.col("epoch") * F.col("source_size")) / F.col("target"))
+                       ((F.col("upto") - F.col("size") / 2 - F.col("before") + F.col("epoch") * F.col("source_size")) / F.col("target"))
                        .alias("finish")))
     served = running_total(entries, [F.col("finish"), F.col("place"), F.col("id"), F.col("epoch"), F.col("row")],
                            "size", "served")
-    copies = served.where(F.col("served") <= budget).groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    copies = served.where(F.col("served") - F.col("size") / 2 <= budget).groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
     taken = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.coalesce("copies", F.lit(0))).cast("long")
     return (placed.join(copies, "row", "left").withColumn("copies", taken)
             .select(F.col("id").alias(id_column), "source", "size", "source_size", "target", "copies",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from growthlens.llm.bytewords import mix, slices, text_bytes, words
-from growthlens.llm.samples import fit_in_one_task, labelled_sample
+from growthlens.llm.samples import fit_in_one_task, has_learned, labelled_sample
 
 BUCKETS = 1 << 16
 GRAMS = (1, 2, 3, 4)
@@ -143,6 +143,8 @@ def score_quality(docs: DataFrame, model: bytes, text_column: str = "text", colu
     text = "__text"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not has_learned(model, batches):
+            return
         held = np.load(io.BytesIO(model))
         fitted = QualityModel(held["weights"], held["squares"], float(held["bias"]), tuple(held["line"]))
         for batch in batches:

@@ -33,7 +33,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, id_column: s
 
 def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> bytes:
     """Runs ``fit`` on the whole of a bounded sample in one task and returns the
-    packed model."""
+    packed model; an empty one if the sample has no rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
         if rows:
@@ -41,4 +41,12 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> byte
             yield pa.RecordBatch.from_pydict({"model": [fit(table)]})
 
     row = sample.repartition(1).mapInArrow(run, "model binary").first()
-    return bytes(row.model)
+    return bytes(row.model) if row else b""
+
+
+def has_learned(model: bytes, batches: Iterator[pa.RecordBatch]) -> bool:
+    """Whether a model can score.  One that saw no documents can't, which is an
+    error only if there are some to score."""
+    if not model and any(batch.num_rows for batch in batches):
+        raise ValueError("no document with a label to learn from")
+    return bool(model)

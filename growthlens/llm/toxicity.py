@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from growthlens.llm import crf
 from growthlens.llm.bytewords import Words, mix, slices, text_bytes, words
-from growthlens.llm.samples import fit_in_one_task, labelled_sample
+from growthlens.llm.samples import fit_in_one_task, has_learned, labelled_sample
 
 SPAN = StructType().add("start", IntegerType()).add("end", IntegerType()).add("score", DoubleType())
 
@@ -104,6 +104,8 @@ def score_toxicity(docs: DataFrame, model: bytes, text_column: str = "text", pre
     text = "__text"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not has_learned(model, batches):
+            return
         field = crf.Crf.unpack(model)
         for batch in batches:
             for part in slices(batch, text):
