@@ -31,12 +31,8 @@ def post_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort_summary(spark: SparkSession, data_dir: str, with_series: bool) -> DataFrame:
-    """The summary rolled up for every user, then left-joined onto the cohort.
-
-    Aggregating first means raw activity is only ever shuffled as map-side
-    partial counts; filtering it by the cohort first would shuffle every raw
-    row whenever the cohort is too large to broadcast.
-    """
+    """The summary of the cohort's users.  Activity is filtered by the cohort at
+    its first aggregate, so only partial counts of its users are shuffled on."""
     users = training_users(spark, data_dir)
     activity = activity_rows(spark, data_dir)
     posts = read_table(spark, data_dir, "post_log")
