@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from growthlens.llm.bytewords import slices
+from growthlens.llm.memory import release
 
 # The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,6 +73,7 @@ def _encode(ranks: bytes, *keep: str):
             for part in slices(batch):
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in keep), _ids(part.column("text").to_pylist(), ranks)], names=[*keep, "ids"])
+        release()
     return encode
 
 
@@ -154,5 +156,6 @@ def decode(encoded: DataFrame, ranks: bytes, ids_column: str = "ids", bytes_colu
                      for ids in part.column(ids_column)]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                              names=[*part.schema.names, bytes_column])
+        release()
 
     return encoded.mapInArrow(join, StructType([*encoded.schema.fields]).add(bytes_column, BinaryType()))

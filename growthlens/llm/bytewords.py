@@ -77,7 +77,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
         for name, base in (("_powers", _BASE), ("_inverse_powers", pow(_BASE, -1, 1 << 64))):
             table = np.full(max(size, SLICE_BYTES + 1), base, dtype=np.uint64)
             table[0] = 1
-            globals()[name] = np.cumprod(table, dtype=np.uint64)
+            globals()[name] = np.cumprod(table, out=table)
     return _powers, _inverse_powers
 
 
@@ -97,6 +97,10 @@ def words(column: pa.Array, lower: bool = True) -> Words:
     start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
     power, inverse = _power_tables(size + 1)
     total = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:size], out=total[1:])
+    step = data.astype(np.uint64)
+    step += np.uint64(1)
+    step *= power[:size]
+    np.cumsum(step, out=total[1:])
+    del step
     code = mix((total[end] - total[start]) * inverse[start])
     return Words(data, start, end, code, np.searchsorted(start, offsets))

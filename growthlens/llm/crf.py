@@ -126,7 +126,9 @@ def forward_backward(scores: np.ndarray, begins: np.ndarray, transitions: np.nda
     likely = forward * backward
     likely /= likely.sum(axis=1, keepdims=True)
     flat = lambda x: x.transpose(1, 2, 0).reshape(labels, -1)[:, :size]
-    return flat(likely), flat(forward), flat(emit * backward)
+    emit *= backward
+    del backward
+    return flat(likely), flat(forward), flat(emit)
 
 
 class Crf(NamedTuple):
@@ -170,7 +172,8 @@ def fit(found: Features, order: np.ndarray, labels: np.ndarray, begins: np.ndarr
     moments = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(links), np.zeros_like(links)]
     for step in range(1, steps + 1):
         likely, forward, behind = forward_backward(_scores(weights, found)[:, word], begins, links)
-        per_word = (np.bincount(word, gap, len(counts)) for gap in truth - likely)
+        np.subtract(truth, likely, out=likely)
+        per_word = (np.bincount(word, gap, len(counts)) for gap in likely)
         slope = np.stack([np.bincount(found.bucket, np.repeat(x, counts), BUCKETS) for x in per_word])
         link = np.exp(links)
         before, after = forward[:, follows], behind[:, follows + 1]

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 
 from growthlens.llm import crf
 from growthlens.llm.bytewords import slices, text_bytes, words
+from growthlens.llm.memory import release
 from growthlens.llm.samples import fit_in_one_task, labelled_sample
 
 UNKNOWN = "und"
@@ -96,6 +97,7 @@ def tag_languages(docs: DataFrame, model: tuple[list[str], bytes], text_column:
                 kept = [c for c in part.schema.names if c not in (text, letters)]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pred, pa.array(score), spans.cast(span_type)],
                                                  names=[*kept, *added.names])
+        release()
 
     filled = F.coalesce(F.col(text_column), F.lit(""))
     return (docs.withColumn(text, filled).withColumn(letters, filled.rlike(r"\p{L}"))

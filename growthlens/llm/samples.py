@@ -8,6 +8,8 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from growthlens.llm.memory import release
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
@@ -39,6 +41,8 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> byte
         if rows:
             table = pa.Table.from_batches(rows).combine_chunks().sort_by([("id", "ascending"), ("text", "ascending")])
             yield pa.RecordBatch.from_pydict({"model": [fit(table)]})
+            del rows, table
+        release()
 
     row = sample.repartition(1).mapInArrow(run, "model binary").first()
     return bytes(row.model) if row else b""
