@@ -9,7 +9,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import BinaryType, StructType
 
 from growthlens.llm.bytewords import slices
 from growthlens.llm.memory import release
@@ -17,8 +16,6 @@ from growthlens.llm.memory import release
 # The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ROWS = 500    # texts decoded at once
-
 
 def read_ranks(path: str) -> bytes:
     """The contents of a rank file: a line for each token, its bytes in base64
@@ -148,14 +145,10 @@ def encode(docs: DataFrame, ranks: bytes, chunk: int = 1 << 16, overlap: int = 1
 
 def decode(encoded: DataFrame, ranks: bytes, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
     """Adds the bytes that the ids stand for, one after the other.  They need
-    not be valid UTF-8 where ids were cut.  Null ids give null."""
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _token_bytes(ranks)
-        for part in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
-            texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else None
-                     for ids in part.column(ids_column)]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
-                                             names=[*part.schema.names, bytes_column])
-        release()
-
-    return encoded.mapInArrow(join, StructType([*encoded.schema.fields]).add(bytes_column, BinaryType()))
+    not be valid UTF-8 where ids were cut.  Null ids give null, no ids give no
+    bytes; an id that the ranks don't have fails the job."""
+    # The table of tokens is one constant, so no Python worker runs beside that of the encoder.
+    tokens = F.split(F.lit(",".join(token.hex() for token in _token_bytes(ranks))), ",")
+    found = F.transform(ids_column, lambda i: F.coalesce(
+        F.try_element_at(tokens, i + 1), F.raise_error(F.concat(F.lit("no token has the id "), i.cast("string")))))
+    return encoded.withColumn(bytes_column, F.unhex(F.array_join(found, "")))
