@@ -3,7 +3,7 @@ exports, scaling and chi-square feature scores."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions.tiers import HIGH, LOW, growth_tier
@@ -26,12 +26,24 @@ def attribute_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return width_report(read_attribute_rows(spark, data_dir))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a written table, so that exports, reports and the caller read
+    numbers instead of parsing the attribute lines again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _rows_with_growth(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
+    users = training_users(spark, data_dir).filter(F.col("growth").isNotNull())
+    attrs = user_attributes(read_attribute_rows(spark, data_dir), width, users)
+    return attrs.join(users, "user_id").withColumnRenamed("growth", "label")
+
+
 def growth_labelled_rows(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
     """``(user_id, label = growth, features)`` for users with an attribute
     line and a usable growth value (optionally only lines of ``width``)."""
-    users = training_users(spark, data_dir).filter(F.col("growth").isNotNull())
-    attrs = user_attributes(read_attribute_rows(spark, data_dir), width, users)
-    return attrs.join(users, "user_id").select("user_id", F.col("growth").alias("label"), "features")
+    return _rows_with_growth(spark, data_dir, width).select("user_id", "label", "features")
 
 
 def tier_labelled_rows(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
@@ -55,8 +67,9 @@ def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = scoring_lines(spark, data_dir)
     attrs = user_attributes(read_attribute_rows(spark, data_dir), users=lines)
-    fail_on_missing(lines, attrs)
-    return lines.join(attrs, "user_id", "inner").select("line_no", "user_id", "features", "width")
+    rows = _stored(lines.join(attrs, "user_id", "left").select("line_no", "user_id", "features", "width"), "scoring-rows")
+    fail_on_missing(rows, rows.filter(F.col("features").isNotNull()))
+    return rows
 
 
 def fail_on_missing(lines: DataFrame, attrs: DataFrame) -> None:
@@ -87,18 +100,17 @@ def export_training_attributes(spark: SparkSession, data_dir: str, out_dir: str
     """Attribute rows labelled with growth, written as unrounded LIBSVM, with
     a report of users whose number count is not the expected width."""
     out_dir = out_dir or scratch_path(spark, "training-export")
-    rows = growth_labelled_rows(spark, data_dir)
+    rows = _stored(_rows_with_growth(spark, data_dir), "training-rows")
     write_libsvm(rows, f"{out_dir}/libsvm")
-    width_report(read_attribute_rows(spark, data_dir)).join(
-        rows.select("user_id"), "user_id", "left_semi"
-    ).write.mode("errorifexists").parquet(f"{out_dir}/width_report")
-    return rows
+    (rows.filter(F.col("bad_lines") > 0).select("user_id", F.col("bad_width").alias("width"), "bad_lines")
+     .write.mode("errorifexists").parquet(f"{out_dir}/width_report"))
+    return rows.select("user_id", "label", "features")
 
 
 def export_tier_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attribute rows labelled with the growth tier, written as LIBSVM."""
     out_dir = out_dir or scratch_path(spark, "tier-export")
-    rows = tier_labelled_rows(spark, data_dir)
+    rows = _stored(tier_labelled_rows(spark, data_dir), "tier-rows")
     write_libsvm(rows, f"{out_dir}/libsvm")
     return rows
 
@@ -110,13 +122,15 @@ def split_by_tier(spark: SparkSession, data_dir: str, out_dir: str | None = None
     An existing output is refused unless ``mode`` allows it."""
     out_dir = out_dir or scratch_path(spark, "tiers")
     rows = growth_labelled_rows(spark, data_dir).withColumn("tier", growth_tier("label"))
+    label, seen = F.col("label"), Observation()
+    of = {t: F.when(F.col("tier") == t, label) for t in range(3)}
+    # Counted while the rows are written.
+    rows = rows.observe(seen, *(f(c).alias(f"{name}{t}") for t, c in of.items()
+                                for name, f in (("n", F.count), ("min", F.min), ("max", F.max))))
     write_libsvm(rows, out_dir, partition_by="tier", mode=mode)
-    stats = rows.groupBy("tier").agg(F.count(F.lit(1)).alias("n_rows"),
-                                     F.min("label").alias("min_label"),
-                                     F.max("label").alias("max_label"))
-    domain = spark.range(3).select(F.col("id").cast("int").alias("tier"))
-    return (domain.join(stats, "tier", "left")
-            .select("tier", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "min_label", "max_label"))
+    found = seen.get
+    return spark.createDataFrame([(t, found[f"n{t}"], found[f"min{t}"], found[f"max{t}"]) for t in of],
+                                 "tier int, n_rows bigint, min_label double, max_label double")
 
 
 def scale_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

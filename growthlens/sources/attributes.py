@@ -39,6 +39,8 @@ def read_attribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_attributes(rows: DataFrame, width: int | None = None, users: DataFrame | None = None) -> DataFrame:
     """One attribute row per user, optionally only from lines of ``width`` and
     for the ``user_id`` values of ``users``, whose rows alone are then sorted.
+    ``bad_width`` and ``bad_lines`` are the user's columns of ``width_report``,
+    null and 0 where all lines have the expected width.
 
     A user's repeated lines are identical in practice; if they differ the
     largest array is kept, so the choice does not depend on partitioning.
@@ -48,7 +50,9 @@ def user_attributes(rows: DataFrame, width: int | None = None, users: DataFrame
     if users is not None:
         rows = rows.join(users.select("user_id"), "user_id", "left_semi")
     return (rows.groupBy("user_id")
-            .agg(F.max("features").alias("features"))
+            .agg(F.max("features").alias("features"),
+                 F.min(F.when(F.col("width") != EXPECTED_WIDTH, F.col("width"))).alias("bad_width"),
+                 F.count_if(F.col("width") != EXPECTED_WIDTH).alias("bad_lines"))
             .withColumn("width", F.size("features").cast("int")))
 
 
