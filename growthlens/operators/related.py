@@ -22,9 +22,11 @@ TILE = 128        # rows compared with each other at once
 DIGITS = 12       # directions that agree so far are one point
 
 
-def nearest(asked: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+def nearest(asked: np.ndarray, points: np.ndarray, k: int, reach: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, int]:
     """For each asked row the squared distances and positions of its ``k`` nearest
-    points (infinite where there are fewer), and the number of pairs compared."""
+    points (infinite where there are fewer), and the number of pairs compared.
+    Points farther than the row's ``reach`` may be left out."""
+    reach = np.full(len(asked), np.inf) if reach is None else reach
     best, at = np.full((len(asked), k), np.inf), np.zeros((len(asked), k), dtype=np.int64)
     cuts = np.arange(0, len(points), TILE)
     low, high = (f.reduceat(points, cuts) for f in (np.minimum, np.maximum)) if len(points) else (points, points)
@@ -33,7 +35,7 @@ def nearest(asked: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray,
         x = asked[a:a + TILE]
         gap = (np.maximum(0, np.maximum(low - x.max(axis=0), x.min(axis=0) - high)) ** 2).sum(axis=1)
         for tile in np.argsort(gap, kind="stable"):
-            if gap[tile] > best[a:a + TILE].max():
+            if gap[tile] > np.minimum(best[a:a + TILE, -1], reach[a:a + TILE]).max():
                 break
             y = points[cuts[tile]:cuts[tile] + TILE]
             far = ((x[:, None] - y) ** 2).sum(axis=2)
@@ -114,15 +116,17 @@ def most_similar(vectors: DataFrame, k: int, id_col: str, vector_col: str = "vec
             if len(row):
                 asked = nodes.take(pa.array(a + row))
                 yield pa.RecordBatch.from_arrays(
-                    [asked, pa.nulls(len(row), asked.type), pa.nulls(len(row), pa.float64()), pa.array(names[other], pa.int32()),
+                    [asked, pa.nulls(len(row), asked.type), pa.array(best[a + row, -1]), pa.array(names[other], pa.int32()),
                      pa.array(x[a + row].tolist(), pa.list_(pa.float64()))], names=["node", "near", "far", "block", "point"])
 
     def across(asked: pa.Table, held: pa.Table) -> pa.Table:
-        """The nearest points of a block to those that asked it."""
+        """The nearest points of a block to those that asked it, which come with
+        the distance of the farthest they have.  Neighbours ask together."""
         if not asked.num_rows:
             return held.select(["node"]).slice(0, 0).append_column("near", held.column("node").slice(0, 0)).append_column("far", pa.array([], pa.float64()))
         asked, held = asked.combine_chunks(), held.combine_chunks()
-        best, at, _ = nearest(_matrix(asked), _matrix(held), k + 1)
+        asked = asked.take(pa.array(np.argsort(_curve(_matrix(asked), low, high), kind="stable")))
+        best, at, _ = nearest(_matrix(asked), _matrix(held), k + 1, asked.column("far").to_numpy())
         return _found(asked.column("node").chunk(0), best, held.column("node").chunk(0), at)
 
     found_schema = f"node {kind}, near {kind}, far double"

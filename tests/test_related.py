@@ -54,3 +54,15 @@ def test_most_pairs_are_never_compared():
     x /= np.linalg.norm(x, axis=1)[:, None]
     x = x[np.argsort(related._curve(x, x.min(axis=0), x.max(axis=0)))]
     assert related.nearest(x, x, 11)[2] < len(x) ** 2 / 5
+
+
+def test_rows_ask_no_farther_than_they_need():
+    x = np.random.default_rng(2).normal(size=(6_000, 3))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x = x[np.argsort(related._curve(x, x.min(axis=0), x.max(axis=0)))]
+    own, other = x[:3_000], x[3_000:]
+    reach = related.nearest(own, own, 11)[0][:, -1]
+    far, _, compared = related.nearest(own, other, 11, reach)
+    free, _, all_compared = related.nearest(own, other, 11)
+    near = free <= reach[:, None]
+    assert np.array_equal(far[near], free[near]) and compared < all_compared / 2
