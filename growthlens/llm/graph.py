@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from growthlens.llm.disk import stored
+
 
 def components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node of ``edges`` (a, b), where the component
@@ -15,7 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
     the count and a sum of hashes of the edges reach the driver.
     """
     edges = (edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+             .distinct().transform(stored))
     seen = None
     while True:
         state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -29,4 +31,4 @@ def components(edges: DataFrame) -> DataFrame:
                 .where("a != b").distinct())
         least = hung.groupBy("a").agg(F.min("b").alias("least"))
         edges = (hung.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .unionByName(least.select("a", F.col("least").alias("b"))).distinct().checkpoint())
+                 .unionByName(least.select("a", F.col("least").alias("b"))).distinct().transform(stored))

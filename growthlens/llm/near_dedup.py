@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from growthlens.llm.bytewords import mix, slices, words
+from growthlens.llm.disk import stored
 from growthlens.llm.graph import components
 
 COORDINATES = 32
@@ -112,11 +113,11 @@ def _whole_sets(texts: DataFrame, ids: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], names=["id", "shingles"])
 
-    ids = ids.distinct().checkpoint()
+    ids = ids.distinct().transform(stored)
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return (texts.join(ids, "id", "left_semi").dropDuplicates(["id"])
-            .mapInArrow(sets, f"id {dict(texts.dtypes)['id']}, shingles array<long>").checkpoint())
+            .mapInArrow(sets, f"id {dict(texts.dtypes)['id']}, shingles array<long>").transform(stored))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -134,7 +135,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     kind = dict(pairs.dtypes)["a"]
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(check, f"a {kind}, b {kind}").checkpoint())
+            .select("a", "b", "x", "y").mapInArrow(check, f"a {kind}, b {kind}").transform(stored))
 
 
 def _shared_lists(posted: DataFrame) -> DataFrame:
@@ -189,32 +190,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     kind = dict(docs.dtypes)[id_column]
     needed = matches_needed(percent)
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    sketches = texts.mapInArrow(_sketch(shingle_words, COORDINATES - needed + 1), _SKETCH.format(id=kind)).checkpoint()
+    sketches = texts.mapInArrow(_sketch(shingle_words, COORDINATES - needed + 1), _SKETCH.format(id=kind)).transform(stored)
     classes = (sketches.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b", "n_shingles")
                .agg(F.min("id").alias("id"), F.first("postings").alias("postings"), *(F.first(p).alias(p) for p in PACKED)))
-    signed = classes.select("id", "n_shingles", *PACKED).checkpoint()
+    signed = classes.select("id", "n_shingles", *PACKED).transform(stored)
     posted = classes.select(F.explode("postings").alias("posting"), "id")
     place = F.xxhash64("posting", "id")
     heads = posted.groupBy("posting").agg(F.min_by("id", place).alias("low"), F.max_by("id", place).alias("high")).where("low != high")
-    shared = posted.join(heads, "posting").checkpoint()
+    shared = posted.join(heads, "posting").transform(stored)
 
     near_head = (shared.select("id", F.explode(F.array("low", "high")).alias("head")).where("id != head").distinct()
                  .join(signed.alias("m"), "id").join(signed.withColumnRenamed("id", "head").alias("h"), "head")
                  .where(_alike("m", "h", percent, needed))
-                 .select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).checkpoint())
+                 .select(F.greatest("id", "head").alias("a"), F.least("id", "head").alias("b")).transform(stored))
     sets = _whole_sets(texts, near_head.select(F.explode(F.array("a", "b")).alias("id")), shingle_words)
     links = _confirmed(near_head, sets, percent)
-    joined = components(links).checkpoint()
+    joined = components(links).transform(stored)
 
     labelled = (shared.select("posting", "id").join(joined, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
-    open_lists = _shared_lists(labelled).join(signed, "id").checkpoint()
+    open_lists = _shared_lists(labelled).join(signed, "id").transform(stored)
     apart = (F.col("m.component") != F.col("o.component")) & _alike("m", "o", percent, needed)
     closest = (open_lists.alias("m").join(open_lists.alias("o"), (F.col("m.posting") == F.col("o.posting")) & apart, "left_semi")
-               .select("id", "component").distinct().checkpoint())
+               .select("id", "component").distinct().transform(stored))
     if not closest.isEmpty():
         sets = _whole_sets(texts, closest.select("id"), shingle_words)
-        rare = _shared_lists(_rare_postings(sets, closest, percent).checkpoint()).join(signed, "id").checkpoint()
+        rare = _shared_lists(_rare_postings(sets, closest, percent).transform(stored)).join(signed, "id").checkpoint()
         # From the first shared shingle on, both sets must hold all that they need in common.
         left = F.least(F.col("m.n_shingles") - F.col("m.place"), F.col("o.n_shingles") - F.col("o.place"))
         room = left * (100 + percent) >= (F.col("m.n_shingles") + F.col("o.n_shingles")) * percent
@@ -224,10 +225,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         # Only components are left to join, so the nodes of this graph are components.
         between = (_confirmed(across, sets, percent).join(closest.toDF("a", "x"), "a").join(closest.toDF("b", "y"), "b")
                    .select(F.col("x").alias("a"), F.col("y").alias("b")))
-        merged = components(between).checkpoint()
+        merged = components(between).transform(stored)
         singles = closest.where("id = component").join(joined, "id", "left_anti").select("id", "component")
         joined = (joined.unionByName(singles).join(merged.toDF("component", "into"), "component", "left")
-                  .select("id", F.coalesce("into", "component").alias("component")).checkpoint())
+                  .select("id", F.coalesce("into", "component").alias("component")).transform(stored))
 
     of_class = (classes.select("set_a", "set_b", "n_shingles", "id").join(joined, "id", "left")
                 .select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id")))
