@@ -7,11 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from growthlens.llm.bytewords import mix, slices, text_bytes
-from growthlens.llm.disk import free_shuffle_files
-from growthlens.session import scratch_path
+from growthlens.llm.disk import Steps
 
 GRAM = 16            # bytes whose hash places a window
 STRINGS = 8_000    # distinct strings around one gram that a suffix array takes
@@ -59,6 +58,23 @@ def key_runs(data: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarr
     return text, keys[start].view(np.int64), start - first[text], start - first[text] + size - 1
 
 
+def _seen_again(table: np.ndarray, length: int) -> np.ndarray:
+    """For each place of each row, whether the hash of the ``length`` bytes from
+    there on occurs elsewhere too.  Equal strings have equal hashes."""
+    code, done, factor = mix(table.astype(np.uint64) + np.uint64(1)), 1, 0x9E3779B97F4A7C15
+    while done < length:
+        step = min(done, length - done)
+        code = code[:, :-step] * np.uint64(pow(factor, step, 1 << 64)) + code[:, step:]
+        done += step
+    height = len(table)
+    code = mix(code).ravel()
+    order = np.argsort(code)
+    same = code[order[1:]] == code[order[:-1]]
+    again = np.zeros(len(code), dtype=bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    return again.reshape(height, -1)
+
+
 def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The maximal repeats of at least ``length`` bytes among some strings:
     (size, string, place) with all occurrences of each.
@@ -78,6 +94,10 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
     counts = np.maximum(sizes - length + 1, 0)
     string = np.repeat(np.arange(len(strings)), counts)
     place = np.arange(len(string)) - np.repeat(np.cumsum(counts) - counts, counts)
+    again = _seen_again(table[:, :width], length)[string, place]
+    string, place = string[again], place[again]
+    if not len(string):
+        return
     suffix = np.lib.stride_tricks.sliding_window_view(table, width, axis=1)[string, place]
     order = np.argsort(np.ascontiguousarray(suffix).view(f"S{width}").ravel(), kind="stable")
     string, place, suffix = string[order], place[order], suffix[order]
@@ -86,6 +106,7 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
     shared = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
     shared = np.minimum(shared, np.minimum(left[1:], left[:-1]))
     before = np.where(place > 0, table[string, place - 1].astype(np.int64), -1 - np.arange(len(place)))
+    changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])]).tolist()
     stack: list[tuple[int, int]] = []
     at = np.flatnonzero(shared >= length)
     ends = np.flatnonzero(np.diff(at, append=-2) != 1)
@@ -94,8 +115,7 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
             begin = step
             while stack and stack[-1][0] > common:
                 size, begin = stack.pop()
-                seen = before[begin:step + 1]
-                if seen.min() != seen.max():
+                if changes[step] > changes[begin]:
                     yield size, string[begin:step + 1], place[begin:step + 1]
             if common and (not stack or stack[-1][0] < common):
                 stack.append((common, begin))
@@ -116,27 +136,6 @@ def _covered(strings: list[bytes], least: np.ndarray, length: int) -> tuple[np.n
     return start // width, start % width, end % width
 
 
-class _Steps:
-    """Tables of a job's steps, written to the shared folder and read back, so that
-    the disk holds the shuffle files of one step at a time."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark, self.folders = spark, []
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        folder = scratch_path(self.spark, "passages")
-        rows.write.option("compression", "zstd").parquet(folder)
-        self.folders.append(folder)
-        free_shuffle_files(self.spark)
-        return self.spark.read.parquet(folder)
-
-    def delete_all_but_last(self) -> None:
-        """Deletes the tables that the last one was made of."""
-        for folder in self.folders[:-1]:
-            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-
-
 def _window_spans(placed: DataFrame, length: int) -> DataFrame:
     """(id, content, start, end) of the windows in some strings that a smaller
     id also has.  Each window is a key of its own, so that a common phrase in
@@ -152,7 +151,7 @@ def _window_spans(placed: DataFrame, length: int) -> DataFrame:
 
 def _text_spans(texts: DataFrame, length: int) -> DataFrame:
     """(id, content, spans) for (id, content, text), see ``repeated_spans``."""
-    kind, steps = dict(texts.dtypes)["id"], _Steps(texts.sparkSession)
+    kind, steps = dict(texts.dtypes)["id"], Steps(texts.sparkSession, "passages")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,14 +220,16 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
     placed = steps.store(texts.join(wanted, ["id", "content"])
                      .mapInArrow(strings, f"id {kind}, content long, key long, start long, string binary")
                      .withColumn("code", F.xxhash64("key", "string")))
-    crowded = (placed.join(placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > STRINGS), "key", "left_semi")
-               .select("key", "code").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > STRINGS).select("key").checkpoint())
+    # One key in so many rows at least, so these are few enough for every task.
+    crowded = F.broadcast(placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > STRINGS).select("key").checkpoint())
+    crowded = F.broadcast(placed.join(crowded, "key", "left_semi").select("key", "code").distinct().groupBy("key")
+                          .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > STRINGS).select("key").checkpoint())
     windows = _window_spans(placed.join(crowded, "key", "left_semi"), length)
     placed = placed.join(crowded, "key", "left_anti")
-    distinct = placed.groupBy("key", "string").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    parts = steps.store(distinct.repartition("key").sortWithinPartitions("key").withColumn("code", F.xxhash64("key", "string"))
-                    .mapInArrow(repeats, f"code long, a long, b long, whole boolean, shared boolean, least {kind}"))
+    distinct = (placed.select("key", "string", "code", "id").repartition("key").groupBy("key", "string")
+                .agg(F.first("code").alias("code"), F.min("id").alias("least"), F.max("id").alias("most")))
+    parts = steps.store(distinct.sortWithinPartitions("key")
+                        .mapInArrow(repeats, f"code long, a long, b long, whole boolean, shared boolean, least {kind}"))
     passages = (placed.select("id", "content", "code", "start").join(parts, "code")
                 .where("not shared or whole = (id > least)")
                 .select("id", "content", (F.col("start") + F.col("a")).alias("start"), (F.col("start") + F.col("b")).alias("end")))
