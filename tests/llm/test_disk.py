@@ -1,9 +1,11 @@
-"""Stored steps leave no shuffle files behind."""
+"""Stored steps leave no shuffle files behind, and jobs in parts lose nothing."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from growthlens.llm import neighbours
 from growthlens.llm.disk import CLEANUP, Steps
 
 
@@ -20,3 +22,16 @@ def test_a_stored_step_has_no_shuffle_files(spark):
     second = steps.store(first.where("k < 3"))
     steps.delete_all_but_last()
     assert sorted(r.k for r in second.collect()) == [0, 1, 2]
+
+
+def test_a_graph_built_in_parts_finds_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHIPPED", 1 << 16)
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    x = np.random.default_rng(5).normal(size=(300, 6))
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, vector array<double>").checkpoint()
+    found = {r.node: [n.id for n in r.near] for r in neighbours.neighbour_graph(nodes, k=10).collect()}
+    far = np.linalg.norm(x[:, None] - x, axis=2)
+    np.fill_diagonal(far, np.inf)
+    true = np.argsort(far, axis=1)[:, :10]
+    assert len(found) == 300 and all(len(set(near) - {i}) == 10 for i, near in found.items())
+    assert np.mean([len(set(found[i]) & set(true[i])) for i in range(300)]) > 9
