@@ -58,6 +58,26 @@ def key_runs(data: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarr
     return text, keys[start].view(np.int64), start - first[text], start - first[text] + size - 1
 
 
+def keyed_strings(texts: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """(id, content, key, start, string) for (id, content, text, keys): the strings
+    of each text that hold its runs of window starts with one of its ``keys``."""
+    data, begin = text_bytes(texts.column("text"))
+    row, key, first, last = key_runs(data, begin, length)
+    keys = texts.column("keys")
+
+    def pairs(row: np.ndarray, key: np.ndarray) -> np.ndarray:
+        return mix(key.view(np.uint64) + mix(row.astype(np.uint64) + np.uint64(1)))
+
+    # Two pairs with one hash would only let a string in that has no match.
+    use = np.isin(pairs(row, key), pairs(np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy()), keys.flatten().to_numpy()))
+    row, key, first, last = row[use], key[use], first[use], last[use]
+    data, at, same = data.tobytes(), begin[row], pa.array(row)
+    found = [data[a:b] for a, b in zip((at + first).tolist(), (at + last + length).tolist())]
+    return pa.RecordBatch.from_arrays(
+        [texts.column("id").take(same), texts.column("content").take(same), pa.array(key), pa.array(first), pa.array(found, pa.binary())],
+        names=["id", "content", "key", "start", "string"])
+
+
 def _seen_again(table: np.ndarray, length: int) -> np.ndarray:
     """For each place of each row, whether the hash of the ``length`` bytes from
     there on occurs elsewhere too.  Equal strings have equal hashes."""
@@ -168,15 +188,8 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (text, shared) in enumerate(zip(batch.column("text"), batch.column("keys"))):
-                text = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-                _, found, first, last = key_runs(text, np.array([0, len(text)]), length)
-                use = np.flatnonzero(np.isin(found, shared.values.to_numpy()))
-                same = pa.array(np.full(len(use), row))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(same), batch.column("content").take(same), pa.array(found[use]), pa.array(first[use]),
-                     pa.array([text[a:b + length].tobytes() for a, b in zip(first[use], last[use])], pa.binary())],
-                    names=["id", "content", "key", "start", "string"])
+            for part in slices(batch):
+                yield keyed_strings(part, length)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The parts of each string that its first document loses, and the whole

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,18 @@ def test_repeat_groups_are_maximal_and_complete():
     assert found == {(4, frozenset({(0, 4), (1, 1), (2, 0)})), (3, frozenset({(0, 1), (0, 4), (1, 1), (2, 0)}))}
 
 
+def test_strings_of_many_texts_are_those_of_each():
+    texts = [sentence(k, 30) for k in range(6)] + ["", "short"]
+    runs = [repeats.key_runs(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]), 50) for t in texts]
+    keys = [np.unique(key)[::2] for _, key, _, _ in runs]
+    rows = pa.RecordBatch.from_pydict({"id": list(range(8)), "content": list(range(8)), "text": texts,
+                                       "keys": pa.array(keys, pa.list_(pa.int64()))}).slice(1)
+    expected = [(i, key, first, texts[i].encode()[first:last + 50]) for i, (_, *run) in enumerate(runs) if i
+                for key, first, last in zip(*(x.tolist() for x in run)) if key in keys[i]]
+    found = repeats.keyed_strings(rows, 50).to_pylist()
+    assert expected and [(r["id"], r["key"], r["start"], r["string"]) for r in found] == expected
+
+
 def test_repeats_match_every_window(spark):
     shared = [sentence(100 + k, 12) for k in range(4)]
     texts = {i: " ".join([sentence(i, 5), shared[i % 4], sentence(i, 9), shared[(i * i) % 4][i % 9:], "é漢"]) for i in range(24)}
