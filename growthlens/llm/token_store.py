@@ -28,7 +28,7 @@ from growthlens.llm.running import running_total
 
 BITS_PER_KEY = 2
 BATCH_BYTES = 1 << 20
-KNOWN_WORDS = 1_000_000   # words whose ids a task remembers before it starts afresh
+KNOWN_WORDS = 1_000_000   # words whose ids a worker remembers before it starts afresh
 
 
 def key_hashes(keys, occurrence) -> np.ndarray:
@@ -157,10 +157,11 @@ class WordIds:
         ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         size = np.array([len(x) for x in ids], dtype=np.int64)
         at = np.searchsorted(self.hash, hashes)
-        self.hash = np.insert(self.hash, at, hashes)
-        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size)
-        self.size = np.insert(self.size, at, size)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(size.sum()))])
+        # All at once: a task that fails on the way must leave nothing half done to the next.
+        self.hash, self.start, self.size, self.ids = (
+            np.insert(self.hash, at, hashes), np.insert(self.start, at, len(self.ids) + np.cumsum(size) - size),
+            np.insert(self.size, at, size),
+            np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype="<u4", count=int(size.sum()))]))
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -178,6 +179,12 @@ class WordIds:
             yield all_ids[a:b]
 
 
+@lru_cache(maxsize=1)
+def _known_words(definition: str) -> WordIds:
+    """Spark keeps a Python worker for later tasks, which share most words."""
+    return WordIds(_tokenizer(definition))
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2, by_word: bool = False,
                  id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encodes every whole text, ends it with ``end_id`` and writes the store.
@@ -187,7 +194,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     manifest lists are part of the store, so a repeated task does no harm.
 
     ``by_word`` is for tokenizers that drop white space and look at nothing
-    beyond it: a task then encodes a word once, however many texts have it.
+    beyond it: a worker then encodes a word once, however many texts and tasks have it.
 
     A null or empty text has the end id only.  Rows that repeat a key stand next
     to each other, in the order of their texts, and are told apart by their
@@ -203,7 +210,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
         files, path = _open_folder(folder)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
         kind_of_id = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        known, keys, lengths = WordIds(tokenizer), [], []
+        known, keys, lengths = _known_words(definition) if by_word else None, [], []
         files.create_dir(path)
         with files.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from growthlens.llm import byte_bpe
+from growthlens.llm import byte_bpe, token_store
 from growthlens.llm.mixing import mix_sources
 from growthlens.llm.token_store import PerfectHash, fetch, read_tokens, write_tokens
 
@@ -41,6 +44,21 @@ def test_store_gives_back_every_document(spark, odd_docs, tmp_path, by_word):
     assert fetch(spark, str(tmp_path / "store"), 12345) is None
 
 
+def test_later_tasks_of_a_worker_know_the_words_of_earlier_ones():
+    class Counting:
+        """Gives each word its length as its only id."""
+        asked: list[str] = []
+
+        def encode_batch_fast(self, texts, add_special_tokens):
+            self.asked += texts
+            return [SimpleNamespace(ids=[len(text)]) for text in texts]
+
+    with mock.patch.object(token_store, "_tokenizer", lambda definition: Counting()):
+        for texts, ids in ((["one three", "one"], [[3, 5], [3]]), (["three", "", "seven one"], [[5], [], [5, 3]])):
+            assert [x.tolist() for x in token_store._known_words("made up for this test").encode(pa.array(texts))] == ids
+    assert sorted(Counting.asked) == ["one", "seven", "three"]
+
+
 def test_chunks_give_the_ids_of_the_whole_text(spark, odd_docs):
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     whole = byte_bpe._encoder(ranks)
