@@ -35,3 +35,42 @@ def test_a_graph_built_in_parts_finds_the_nearest(spark, monkeypatch):
     true = np.argsort(far, axis=1)[:, :10]
     assert len(found) == 300 and all(len(set(near) - {i}) == 10 for i, near in found.items())
     assert np.mean([len(set(found[i]) & set(true[i])) for i in range(300)]) > 9
+
+
+def _plain_search(x: np.ndarray, graph: dict[int, list[int]], query: int, k: int, width: int) -> list[int]:
+    far = np.linalg.norm(x - x[query], axis=1)
+    near, done = [query], set()
+    while front := set(near[:width]) - done:
+        done |= front
+        near = sorted({*near, *(j for i in front for j in graph[i])}, key=lambda i: (far[i], i))[:max(k, width)]
+    return near[:k]
+
+
+def test_a_search_makes_one_row_for_a_query_and_part(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "HELD", 1 << 11)
+    monkeypatch.setattr(neighbours, "SHIPPED", 1 << 11)
+    answered = spark.sparkContext.accumulator(0)
+    look_around = neighbours._look_around
+
+    def counted(keep):
+        look = look_around(keep)
+
+        def count(index, asked):
+            answer = look(index, asked)
+            answered.add(max(0, answer.num_rows - asked.num_rows))
+            return answer
+        return count
+
+    monkeypatch.setattr(neighbours, "_look_around", counted)
+    x = np.random.default_rng(8).normal(size=(400, 6))
+    far = np.linalg.norm(x[:, None] - x, axis=2)
+    links = {i: [int(j) for j in np.argsort(far[i])[1:7]] for i in range(400)}
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, vector array<double>")
+    graph = spark.createDataFrame([(i, [(float(far[i, j]), j) for j in near]) for i, near in links.items()],
+                                  f"node long, near {neighbours.NEAR}")
+    index = neighbours.search_index(nodes, graph)
+    queries = nodes.where("node % 20 = 0").withColumnRenamed("node", "query")
+    found = {r.query: [n.id for n in r.near] for r in neighbours.search(queries, index, 5, 12).collect()}
+    index.rows.unpersist()
+    assert index.parts > neighbours.PARTS and answered.value == 0
+    assert found == {q: _plain_search(x, links, q, 5, 12) for q in range(0, 400, 20)}
