@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from growthlens.llm import neighbours
@@ -37,6 +38,21 @@ def test_a_graph_built_in_parts_finds_the_nearest(spark, monkeypatch):
     assert np.mean([len(set(found[i]) & set(true[i])) for i in range(300)]) > 9
 
 
+def test_a_node_in_many_groups_gets_one_list_from_a_part(monkeypatch):
+    monkeypatch.setattr(neighbours, "TOGETHER", 7)
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(60, 6)).astype(np.float32)
+    groups = [sorted(rng.choice(60, 12, replace=False).tolist()) for _ in range(50)]
+    reach = np.where(np.arange(60) % 3 == 0, 2.5, np.inf)
+    sent = pa.table({"id": [10 * i for i in range(60)], "reach": reach, "vector": pa.array([v.tobytes() for v in x], pa.binary())})
+    dealt = pa.table({"ids": pa.array([[10 * i for i in g] for g in groups], pa.list_(pa.int64()))})
+    found = neighbours._compare_groups(5)(dealt, sent).to_pylist()
+    far = np.linalg.norm(x[:, None].astype(float) - x, axis=2)
+    met = {i: {j for g in groups if i in g for j in g if j != i and far[i, j] < reach[i]} for i in range(60)}
+    expected = [(10 * i, [10 * j for j in sorted(near, key=lambda j: far[i, j])[:5]]) for i, near in met.items() if near]
+    assert [(r["node"], [n["id"] for n in r["near"]]) for r in found] == expected
+
+
 def _plain_search(x: np.ndarray, graph: dict[int, list[int]], query: int, k: int, width: int) -> list[int]:
     far = np.linalg.norm(x - x[query], axis=1)
     near, done = [query], set()
