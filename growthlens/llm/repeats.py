@@ -15,6 +15,7 @@ from growthlens.llm.disk import Steps
 GRAM = 16            # bytes whose hash places a window
 STRINGS = 8_000    # distinct strings around one gram that a suffix array takes
 RUN = 64           # window starts that one string holds at most
+OCCURRENCES = 1 << 18   # occurrences of repeats that are marked at once, about
 
 
 def _run_extreme(x: np.ndarray, width: int, extreme) -> np.ndarray:
@@ -78,21 +79,20 @@ def keyed_strings(texts: pa.RecordBatch, length: int) -> pa.RecordBatch:
         names=["id", "content", "key", "start", "string"])
 
 
-def _seen_again(table: np.ndarray, length: int) -> np.ndarray:
-    """For each place of each row, whether the hash of the ``length`` bytes from
-    there on occurs elsewhere too.  Equal strings have equal hashes."""
-    code, done, factor = mix(table.astype(np.uint64) + np.uint64(1)), 1, 0x9E3779B97F4A7C15
+def _seen_again(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """For each of the places ``at``, whether the hash of the ``length`` bytes from
+    there on occurs at another one too.  Equal strings have equal hashes."""
+    code, done, factor = mix(np.arange(1, 257, dtype=np.uint64))[data], 1, 0x9E3779B97F4A7C15
     while done < length:
         step = min(done, length - done)
-        code = code[:, :-step] * np.uint64(pow(factor, step, 1 << 64)) + code[:, step:]
+        code = code[:-step] * np.uint64(pow(factor, step, 1 << 64)) + code[step:]
         done += step
-    height = len(table)
-    code = mix(code).ravel()
+    code = code[at]
     order = np.argsort(code)
     same = code[order[1:]] == code[order[:-1]]
     again = np.zeros(len(code), dtype=bool)
     again[order[1:][same]] = again[order[:-1][same]] = True
-    return again.reshape(height, -1)
+    return again
 
 
 def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -114,7 +114,7 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
     counts = np.maximum(sizes - length + 1, 0)
     string = np.repeat(np.arange(len(strings)), counts)
     place = np.arange(len(string)) - np.repeat(np.cumsum(counts) - counts, counts)
-    again = _seen_again(table[:, :width], length)[string, place]
+    again = _seen_again(np.frombuffer(b"".join(strings), np.uint8), (np.cumsum(sizes) - sizes)[string] + place, length)
     string, place = string[again], place[again]
     if not len(string):
         return
@@ -141,16 +141,33 @@ def repeat_groups(strings: list[bytes], length: int) -> Iterator[tuple[int, np.n
                 stack.append((common, begin))
 
 
+def _together(groups: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[list, list, list]]:
+    """Sizes, strings and places of many repeats at a time, as most are small."""
+    held, rows = [], 0
+    for group in groups:
+        held.append(group)
+        rows += len(group[1])
+        if rows >= OCCURRENCES:
+            yield tuple(map(list, zip(*held)))
+            held, rows = [], 0
+    if held:
+        yield tuple(map(list, zip(*held)))
+
+
 def _covered(strings: list[bytes], least: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Parts of the strings that also occur in one with a smaller ``least`` id,
     joined where they touch: string, start, end."""
     width = max(map(len, strings), default=0) + 1
     edge = np.zeros(len(strings) * width, dtype=np.int32)
-    for size, string, place in repeat_groups(strings, length):
-        later = least[string] > least[string].min()
+    least = np.unique(least, return_inverse=True)[1]
+    for sizes, found, places in _together(repeat_groups(strings, length)):
+        counts = np.array([len(f) for f in found])
+        string, place, size = np.concatenate(found), np.concatenate(places), np.repeat(sizes, counts)
+        owner = least[string]
+        later = owner > np.repeat(np.minimum.reduceat(owner, np.cumsum(counts) - counts), counts)
         at = string[later] * width + place[later]
         np.add.at(edge, at, 1)
-        np.add.at(edge, at + size, -1)
+        np.add.at(edge, at + size[later], -1)
     inside = np.concatenate([[False], np.cumsum(edge) > 0])
     start, end = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
     return start // width, start % width, end % width

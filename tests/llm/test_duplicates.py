@@ -64,6 +64,20 @@ def test_repeat_groups_are_maximal_and_complete():
     assert found == {(4, frozenset({(0, 4), (1, 1), (2, 0)})), (3, frozenset({(0, 1), (0, 4), (1, 1), (2, 0)}))}
 
 
+def test_small_repeats_are_marked_many_at_a_time(monkeypatch):
+    monkeypatch.setattr(repeats, "OCCURRENCES", 40)
+    lots, together = [], repeats._together
+    monkeypatch.setattr(repeats, "_together", lambda groups: (lots.append(len(lot[0])) or lot for lot in together(groups)))
+    shared = [sentence(k, 4).encode()[:12] for k in range(100)]
+    strings = [b"<%d>" % k + shared[k % 100] + b"<%d>" % (k * k) for k in range(300)]
+    least = np.arange(300)[::-1] // 2
+    expected = {(k, b) for k, s in enumerate(strings) for a in range(len(s) - 9) for b in range(a, a + 10)
+                if any(s[a:a + 10] in t and least[i] < least[k] for i, t in enumerate(strings))}
+    found = {(k, b) for k, start, end in zip(*repeats._covered(strings, least, 10)) for b in range(start, end)}
+    assert found == expected and len(expected) >= 2000
+    assert len(lots) > 1 and sum(lots) >= 5 * len(lots)
+
+
 def test_strings_of_many_texts_are_those_of_each():
     texts = [sentence(k, 30) for k in range(6)] + ["", "short"]
     runs = [repeats.key_runs(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]), 50) for t in texts]
