@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from growthlens.llm.bytewords import mix, slices, text_bytes
 from growthlens.llm.disk import Steps
@@ -243,9 +243,11 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = steps.store(digests.join(firsts, "digest").where("id > first").select("id", "content", "end"))
     keyed = texts.mapInArrow(keys, f"id {kind}, content long, key long")
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    wanted = steps.store(keyed.join(shared, "key", "left_semi").groupBy("id", "content").agg(F.collect_set("key").alias("keys"))
-                     .join(copies.select("id", "content"), ["id", "content"], "left_anti"))
+    # Copies of a text are repeats as a whole, so a key that no other text has leads to none.
+    same = Window.partitionBy("key")
+    shared = keyed.withColumns({"low": F.min("content").over(same), "high": F.max("content").over(same)}).where("low < high")
+    wanted = steps.store(shared.groupBy("id", "content").agg(F.collect_set("key").alias("keys"))
+                         .join(copies.select("id", "content"), ["id", "content"], "left_anti"))
     # Strings of one text overlap, so a compressed table holds them in little space.
     placed = steps.store(texts.join(wanted, ["id", "content"])
                      .mapInArrow(strings, f"id {kind}, content long, key long, start long, string binary")
@@ -256,8 +258,8 @@ def _text_spans(texts: DataFrame, length: int) -> DataFrame:
                           .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > STRINGS).select("key").checkpoint())
     windows = _window_spans(placed.join(crowded, "key", "left_semi"), length)
     placed = placed.join(crowded, "key", "left_anti")
-    distinct = (placed.select("key", "string", "code", "id").repartition("key").groupBy("key", "string")
-                .agg(F.first("code").alias("code"), F.min("id").alias("least"), F.max("id").alias("most")))
+    distinct = (placed.select("key", "string", "id").repartition("key").groupBy("key", "string")
+                .agg(F.min("id").alias("least"), F.max("id").alias("most")).withColumn("code", F.xxhash64("key", "string")))
     parts = steps.store(distinct.sortWithinPartitions("key")
                         .mapInArrow(repeats, f"code long, a long, b long, whole boolean, shared boolean, least {kind}"))
     passages = (placed.select("id", "content", "code", "start").join(parts, "code")
@@ -280,7 +282,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     bytes that also occur in a document with a smaller id.  Ranges may overlap.
 
     Every window of ``length`` bytes goes by its lowest gram hash, so equal
-    windows meet wherever they stand.  Grams that one document alone has are
+    windows meet wherever they stand.  Grams that one text alone has are
     dropped on their hashes.  Around the others, the distinct strings are
     gathered with the smallest id that holds each, so a passage costs the same
     however often it occurs, and suffix arrays over them find the repeats.

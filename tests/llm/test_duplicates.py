@@ -130,6 +130,28 @@ def test_common_phrase_in_new_surroundings_is_spread(spark, monkeypatch):
     assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == expected
 
 
+def test_gram_hashes_are_made_once(spark, monkeypatch):
+    plans, store = [], repeats.Steps.store
+    monkeypatch.setattr(repeats.Steps, "store", lambda self, rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or store(self, rows))
+    docs = spark.createDataFrame([(1, sentence(1, 40)), (2, "x " + sentence(1, 40))], "doc_id long, text string")
+    assert [len(r.kept) for r in remove_repeats(docs).orderBy("doc_id").collect()] == [len(sentence(1, 40)), 2]
+    assert max(plan.count("MapInArrow keys") for plan in plans) == 1
+
+
+def test_copies_alone_are_not_searched(spark, monkeypatch):
+    """Texts that only their own copies repeat, a repeated id with two texts, and null ids."""
+    steps, store = [], repeats.Steps.store
+    monkeypatch.setattr(repeats.Steps, "store", lambda self, rows: steps.append(store(self, rows)) or steps[-1])
+    monkeypatch.setattr(repeats.Steps, "delete_all_but_last", lambda self: None)
+    a, b, c = (sentence(k, 40) for k in range(3))
+    rows = [(1, a), (2, a), (3, a), (4, b), (4, b[:90] + "!"), (5, b[:90] + "?"), (None, c), (None, c), (6, c), (7, None), (8, None)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = [(1, a), (2, ""), (3, ""), (4, b), (4, b[:90] + "!"), (5, "?"), (None, c), (None, c), (6, c), (7, ""), (8, "")]
+    assert sorted((r.doc_id or 0, bytes(r.kept)) for r in found) == sorted((i or 0, t.encode()) for i, t in kept)
+    placed = next(step for step in steps if "string" in step.columns)
+    assert {r.id for r in placed.select("id").distinct().collect()} == {4, 5}
+
+
 def test_repeats_of_odd_rows(odd_docs):
     found = [(r.doc_id, r.n_bytes, len(r.kept)) for r in remove_repeats(odd_docs).collect()]
     assert len(found) == 13 and (4, 0, 0) in found
