load_activity_logs: read only unreadable rows for the quarantine

Symptom: Loading 7.5 million log rows read 22.4 million: the logs, the whole written table for the quarantine, and the table that is returned.
Evidence: The quarantine asked for rows without a time, but Parquet files can't be searched for missing times without a zone, so 7,475,700 rows were read for 100,254. Another job read the files' schema, which is known.
Fix: Within each kind, rows without a readable time are written to a folder of their own (readable=false), and the quarantine reads these folders alone. The table is read back with its declared schema, so empty logs load too and a kind like "01" stays text.
Effect: at 1 GB of input CPU 656 -> 568 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.95 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 772 -> 805 MB; at 6 GB of input CPU 2639 -> 2762 s, shuffle 0.00 -> 0.00 GB, spill 7.02 -> 7.12 GB, read 19.79 -> 11.83 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 653 -> 562 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.94 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 772 -> 805 MB.

@@ -23,8 +23,9 @@ def load_activity_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     ``event_time`` is the stamp read as wall-clock time in the layout of its
     log, null when missing or unreadable.  The table is written partitioned
-    by kind (so a reader of one kind scans one folder) and rows without a
-    readable time also go to a quarantine table that names their source log.
+    by kind (so a reader of one kind scans one folder) and, within a kind, by
+    whether the time is ``readable``.  Rows without a readable time also go to
+    a quarantine table that names their source log.
     Returns the written table.
     """
     out_dir = out_dir or scratch_path(spark, "activity")
@@ -35,12 +36,13 @@ def load_activity_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     typed = parts[0]
     for part in parts[1:]:
         typed = typed.unionByName(part)
-    typed = typed.select("source", "kind", "user_id", "object_id", "ts", "event_time")
-    typed.write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/activity")
-    stored = spark.read.parquet(f"{out_dir}/activity")
-    # The quarantine is cut from the written table (a pushed-down null filter),
-    # so the raw logs are scanned once.
-    (stored.filter(F.col("event_time").isNull())
+    typed = typed.select("source", "kind", "user_id", "object_id", "ts", "event_time",
+                         F.col("event_time").isNotNull().alias("readable"))
+    typed.write.mode("errorifexists").partitionBy("kind", "readable").parquet(f"{out_dir}/activity")
+    stored = spark.read.schema(typed.schema).parquet(f"{out_dir}/activity")
+    # The raw logs are scanned once, and the quarantine reads the folders of
+    # unreadable rows alone.
+    (stored.filter(~F.col("readable"))
      .select("source", "kind", "user_id", "object_id", "ts")
      .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
     return stored.select("kind", "user_id", "object_id", "ts", "event_time")

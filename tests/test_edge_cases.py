@@ -12,7 +12,8 @@ from growthlens.functions.periods import parse_wall_clock
 from growthlens.functions.vectors import cosine
 from growthlens.operators.features import scale_features
 from growthlens.plans import activity, attributes
-from growthlens.sources.tables import read_table
+from growthlens.sources.activity import SOURCES
+from growthlens.sources.tables import SCHEMAS, read_table
 from growthlens.streaming import activity_streams as streams
 
 
@@ -42,6 +43,37 @@ def test_no_second_sixty(spark):
     assert value(spark, parse_wall_clock(F.lit("2015-01-01 00:00:59"))) == datetime.datetime(2015, 1, 1, 0, 0, 59)
 
 
+def activity_logs(spark, folder, **rows):
+    for name in SOURCES:
+        spark.createDataFrame(rows.get(name, []), SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_unreadable_times_have_folders_of_their_own(spark, tmp_path):
+    """Invented rows: missing, malformed and impossible times, a repeated row, and kinds that look like numbers or are missing."""
+    good, bad = "2015-03-01 10:00:00", "2015-02-30 10:00:00"
+    logs = {"post_log": [("u1", "b1", good), ("u1", "b1", good), ("u1", "b2", None)],
+            "browse_log": [("u2", "b1", "20150301 10:00:00"), ("u2", "b1", good)],
+            "reaction_log": [("01", "u1", "b1", good), ("01", "u3", "b1", bad), (None, "u3", "b1", "soon")],
+            "social_log": [("2", "u1", "u2", good)]}
+    data = activity_logs(spark, tmp_path / "logs", **logs)
+    found = activity.load_activity_logs(spark, data, str(tmp_path / "out"))
+    assert dict(found.dtypes) == {"kind": "string", "user_id": "string", "object_id": "string", "ts": "string", "event_time": "timestamp_ntz"}
+    assert sorted((r.kind or "", r.user_id, r.object_id, r.ts or "", r.event_time is None) for r in found.collect()) == [
+        ("", "u3", "b1", "soon", True), ("01", "u1", "b1", good, False), ("01", "u3", "b1", bad, True), ("2", "u2", "u1", good, False),
+        ("browse", "u2", "b1", good, True), ("browse", "u2", "b1", "20150301 10:00:00", False),
+        ("post", "u1", "b1", good, False), ("post", "u1", "b1", good, False), ("post", "u1", "b2", "", True)]
+    quarantine = sorted((r.source, r.ts or "") for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect())
+    assert quarantine == [("browse_log", good), ("post_log", ""), ("reaction_log", bad), ("reaction_log", "soon")]
+    files = list((tmp_path / "out/activity").glob("kind=*/readable=false/*.parquet"))
+    assert spark.read.parquet(*map(str, files)).count() == len(quarantine)
+
+
+def test_loading_empty_logs(spark, tmp_path):
+    found = activity.load_activity_logs(spark, activity_logs(spark, tmp_path / "logs"), str(tmp_path / "out"))
+    assert found.isEmpty() and spark.read.parquet(f"{tmp_path}/out/quarantine").isEmpty()
+
+
 def test_scaling_an_empty_table(spark):
     assert scale_features(spark.createDataFrame([], "features array<double>")).isEmpty()
 
