@@ -8,10 +8,13 @@ period, never as its raw rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.periods import month_number
+from growthlens.sources.activity import SOURCES
 
 MIN_EVENTS = 4
 
@@ -104,10 +107,21 @@ def quality_report(activity: DataFrame, known_blogs: DataFrame) -> DataFrame:
     Rows are first collapsed to distinct rows with a multiplicity, then to one
     row per (source, kind, object), so the join against the known blog ids
     sees each object once per kind however hot it is.
+
+    Most rows occur once, so the first step holds nearly all of them.  Those of
+    a log with one kind are told apart without source and kind, which keeps
+    what a task holds small.
     """
-    distinct_rows = (activity
-                     .groupBy("source", "kind", "user_id", "object_id", "ts")
-                     .agg(F.count(F.lit(1)).alias("copies")))
+    copies = F.count(F.lit(1)).alias("copies")
+    parts, others = [], F.lit(True)
+    for source, kinds in SOURCES.items():
+        if len(kinds) == 1:
+            log = F.col("source").eqNullSafe(source) & F.col("kind").eqNullSafe(kinds[0])
+            parts.append(activity.filter(log).groupBy("user_id", "object_id", "ts").agg(copies)
+                         .withColumns({"source": F.lit(source), "kind": F.lit(kinds[0])}))
+            others &= ~log
+    parts.append(activity.filter(others).groupBy("source", "kind", "user_id", "object_id", "ts").agg(copies))
+    distinct_rows = reduce(DataFrame.unionByName, parts)
     year = F.substring("ts", 1, 4)
     per_object = (distinct_rows.groupBy("source", "kind", "object_id")
                   .agg(F.sum("copies").alias("rows"),

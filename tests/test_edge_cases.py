@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numeric import round4, round_half_up_ratio
 from growthlens.functions.periods import parse_wall_clock
 from growthlens.functions.vectors import cosine
+from growthlens.operators.activity import quality_report
 from growthlens.operators.features import scale_features
 from growthlens.plans import activity, attributes
 from growthlens.sources.activity import SOURCES
@@ -69,6 +70,21 @@ def test_unreadable_times_have_folders_of_their_own(spark, tmp_path):
     assert spark.read.parquet(*map(str, files)).count() == len(quarantine)
 
 
+def test_quality_report_of_odd_rows(spark):
+    """Invented rows: repeats, missing values, and a log and kinds that the site doesn't have."""
+    good = "2015-03-01 10:00:00"
+    rows = [("post_log", "post", "u1", "b1", good), ("post_log", "post", "u1", "b1", good), ("post_log", "draft", "u1", "b1", good),
+            ("browse_log", "browse", None, "b9", None), ("browse_log", "browse", None, "b9", None), ("browse_log", "browse", "u1", None, "2014"),
+            ("reaction_log", "browse", "u1", "b1", good), ("reaction_log", None, "u1", "b1", good), ("social_log", "follow", "u1", "u2", ""),
+            ("other_log", "post", "u1", "b2", good), (None, "post", "u1", "b1", good)]
+    logs = spark.createDataFrame(rows, "source string, kind string, user_id string, object_id string, ts string")
+    found = quality_report(logs, spark.createDataFrame([("b1",), ("b1",), (None,)], "blog_id string")).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([
+        ("post_log", "post", 2, 1, 0, 0, 0), ("post_log", "draft", 1, 0, 0, 0, 0), ("browse_log", "browse", 3, 1, 2, 1, 3),
+        ("reaction_log", "browse", 1, 0, 0, 0, 0), ("reaction_log", None, 1, 0, 0, 0, 0), ("social_log", "follow", 1, 0, 0, 1, None),
+        ("other_log", "post", 1, 0, 0, 0, 1), (None, "post", 1, 0, 0, 0, None)], key=repr)
+
+
 def test_loading_empty_logs(spark, tmp_path):
     found = activity.load_activity_logs(spark, activity_logs(spark, tmp_path / "logs"), str(tmp_path / "out"))
     assert found.isEmpty() and spark.read.parquet(f"{tmp_path}/out/quarantine").isEmpty()

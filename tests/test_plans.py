@@ -34,3 +34,9 @@ def test_quality_report_scans_each_log_once(spark, sf01, capsys):
     plan = _plan(activity.activity_quality_report(spark, sf01), capsys)
     scans = re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)
     assert len(scans) == 5
+
+
+def test_quality_report_holds_narrow_rows_of_logs_with_one_kind(spark, sf01, capsys):
+    plan = _plan(activity.activity_quality_report(spark, sf01), capsys)
+    narrow = re.findall(r"^Keys \[3\]: \[user_id#\d+, object_id#\d+, ts#\d+\]", plan, flags=re.M)
+    assert len(narrow) == 4  # before and after the shuffle, for posts and page views
